@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tracklab import config as C
 from tracklab.operators import models as M
 from tracklab.operators import requests as ops
-from tracklab.session import join_small
+from tracklab.session import join_small, materialize
 
 # Largest per-user recommendation table broadcast to the request side.
 RECS_BROADCAST_ROWS = 200_000
@@ -77,10 +77,11 @@ def recommendation_answers(recommender, catalog: DataFrame, validated: DataFrame
         return not_ok
 
     users = ok.select("user_id").distinct()
-    recs = M.top_items(recommender, users, n)
+    recs = materialize(M.top_items(recommender, users, n), "recommendations")
     details = catalog.select("item_id_int", "track_id", "track_name", "artist_name", "genre").distinct()
     wanted = details.join(recs.select("item_id_int").distinct(), "item_id_int", "left_semi")
-    rec_details = join_small(recs, wanted, "item_id_int", max_rows=RECS_BROADCAST_ROWS)
+    rec_details = materialize(join_small(recs, wanted, "item_id_int", max_rows=RECS_BROADCAST_ROWS),
+                              "recommendation-details")
     answered = join_small(ok.select("request_id", "status", "user_id"), rec_details, "user_id",
                           max_rows=RECS_BROADCAST_ROWS)
     cols = ["request_id", "status", "rank", "score", "track_id", "track_name", "artist_name", "genre"]

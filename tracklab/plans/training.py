@@ -10,7 +10,6 @@ load it and fail clearly when any part is missing.
 
 import hashlib
 import logging
-from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -32,16 +31,53 @@ log = logging.getLogger("tracklab")
 COMPLETE = "_COMPLETE"
 
 
-@dataclass
 class TrainedModels:
-    """A saved set of models and the tables scoring reads."""
-    spark: SparkSession
-    path: str
-    recommender: ALSModel
-    classifier: PipelineModel
-    clusterer: PipelineModel
-    labels: list
-    means: dict = field(default_factory=dict)
+    """A saved set of models and the tables scoring reads.
+
+    Models are read from storage on first use, so a job that needs one model
+    does not pay for loading the others.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, recommender=None, classifier=None,
+                 clusterer=None, labels=None, means=None, loaded: bool = False):
+        self.spark = spark
+        self.path = path
+        self._models = {}
+        if loaded:
+            self._models = {"recommender": recommender, "classifier": classifier, "clusterer": clusterer}
+        self._labels = labels
+        self._means = means
+
+    def _get(self, name, loader):
+        if name not in self._models:
+            self._models[name] = loader()
+        return self._models[name]
+
+    @property
+    def recommender(self):
+        p = f"{self.path}/recommender"
+        return self._get("recommender", lambda: ALSModel.load(p) if path_exists(self.spark, p) else None)
+
+    @property
+    def classifier(self):
+        return self._get("classifier", lambda: PipelineModel.load(f"{self.path}/classifier"))
+
+    @property
+    def clusterer(self):
+        return self._get("clusterer", lambda: PipelineModel.load(f"{self.path}/clusterer"))
+
+    @property
+    def labels(self) -> list:
+        if self._labels is None:
+            self._labels = [r["genre"] for r in
+                            self.spark.read.parquet(f"{self.path}/labels").orderBy("genre_index").collect()]
+        return self._labels
+
+    @property
+    def means(self) -> dict:
+        if self._means is None:
+            self._means = load_means(self.spark, f"{self.path}/means")
+        return self._means
 
     def catalog(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/catalog")
@@ -84,6 +120,8 @@ def train(spark: SparkSession, typed: DataFrame, out: str, source: DataFrame = N
         counts = row_counts(source if source is not None else typed, prepared, ratings)
         log.info("training row counts: %s", counts)
         labels = feat.label_list(feat.genre_counts(prepared))
+        spark.createDataFrame(list(enumerate(labels)), "genre_index INT, genre STRING") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{out}/labels")
         als = M.fit_recommender(ratings)
         if als is not None:
             als.write().overwrite().save(f"{out}/recommender")
@@ -96,19 +134,15 @@ def train(spark: SparkSession, typed: DataFrame, out: str, source: DataFrame = N
         prepared.unpersist()
         ratings.unpersist()
     write_text(spark, f"{out}/{COMPLETE}", "complete\n")
-    return TrainedModels(spark, out, als, rf, km, labels, means)
+    return TrainedModels(spark, out, als, rf, km, labels, means, loaded=True)
 
 
 def load(spark: SparkSession, path: str) -> TrainedModels:
-    """Load a saved set; raise FileNotFoundError naming what is missing."""
-    for part in (COMPLETE, "classifier", "clusterer", "catalog", "means", "ratings"):
+    """Open a saved set; raise FileNotFoundError naming what is missing."""
+    for part in (COMPLETE, "classifier", "clusterer", "labels", "catalog", "means", "ratings"):
         if not path_exists(spark, f"{path}/{part}"):
             raise FileNotFoundError(f"trained models at {path} lack {part!r}; run the training job")
-    als = ALSModel.load(f"{path}/recommender") if path_exists(spark, f"{path}/recommender") else None
-    rf = PipelineModel.load(f"{path}/classifier")
-    km = PipelineModel.load(f"{path}/clusterer")
-    return TrainedModels(spark, path, als, rf, km, M.classifier_labels(rf),
-                         load_means(spark, f"{path}/means"))
+    return TrainedModels(spark, path)
 
 
 def _models_path(spark: SparkSession, tables_dir: str) -> str:
@@ -126,7 +160,10 @@ def models_for(spark: SparkSession, tables_dir: str) -> TrainedModels:
     """Models trained on the tables in `tables_dir`: loaded if saved, else trained."""
     path = _models_path(spark, tables_dir)
     if path_exists(spark, f"{path}/{COMPLETE}"):
-        return load(spark, path)
+        try:
+            return load(spark, path)
+        except FileNotFoundError as err:
+            log.warning("%s; training again", err)
     return train(spark, typed_tracks(spark, tables_dir), path)
 
 

@@ -51,6 +51,18 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/tracklab/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` once to a new folder under the work folder and read it back.
+
+    Later actions (size checks, joins) read the stored rows instead of
+    recomputing the plan, and the lineage is cut, so a lost executor does not
+    replay the work before this point.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
