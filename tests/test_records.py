@@ -37,6 +37,8 @@ CASES = [
     _row(["1", '"' + "long title " * 2000 + '"'] + ["1"] * 18).encode(),
     _row(["1", "x" * 30000] + ["1"] * 18).encode(),
     (GOOD + "\n" + '"unclosed').encode(),
+    b'\r""',
+    (GOOD + '\n""').encode(),
 ]
 
 

@@ -63,8 +63,12 @@ def _text(value) -> Column:
 
 
 def blank_quoted(text: Column) -> Column:
-    """The record with the content of every quoted field removed."""
-    return F.regexp_replace(text, LEADING_QUOTED, "$1")
+    """The record with every quoted field replaced by one plain character.
+
+    Commas and line breaks left are then exactly the unquoted ones, and a
+    quoted field, even an empty one, still counts as text.
+    """
+    return F.regexp_replace(text, LEADING_QUOTED, "$1q")
 
 
 def record_width(text: Column) -> Column:
