@@ -12,7 +12,7 @@ from tracklab.operators import batching, messages as msg, topic_health as th
 from tracklab.operators.tracks import type_tracks
 from tracklab.operators.reports import _unpivot
 from tracklab.functions.parsing import is_missing
-from tracklab.session import join_small, run_dir
+from tracklab.session import join_small, materialize, run_dir
 from tracklab.sources import topic
 from tracklab.sources.tables import (CONSUMER_COMMITS, TRACK_MESSAGES, TRACK_ROWS, read_table,
                                      table_path)
@@ -26,9 +26,15 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TRACK_MESSAGES)
 
 
-def batched(spark: SparkSession, tables_dir: str, size: int = BATCH_SIZE) -> DataFrame:
-    """Accepted messages numbered into batches (all of them, no cap)."""
-    return batching.assign_batches(msg.accepted(messages(spark, tables_dir), keep=("value",)), size)
+def batched(spark: SparkSession, tables_dir: str, size: int = BATCH_SIZE, keep=("value",)) -> DataFrame:
+    """Accepted messages numbered into batches (all of them, no cap).
+
+    Numbering reads the accepted messages twice (bucket counts, then row
+    numbers), so they are judged once and written first; the regular
+    expressions never run twice over the topic.
+    """
+    valid = materialize(msg.accepted(messages(spark, tables_dir), keep=keep), "accepted-messages")
+    return batching.assign_batches(valid, size)
 
 
 # ------------------------------------------------------------------ queries
@@ -52,7 +58,7 @@ def decode_track_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_track_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive ordinals and batch numbers of accepted messages (no cap)."""
-    return batched(spark, tables_dir).select("partition", "offset", "ordinal", "batch_no")
+    return batched(spark, tables_dir, keep=()).select("partition", "offset", "ordinal", "batch_no")
 
 
 def ingest_track_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +95,7 @@ def resume_track_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batches ingest writes: row count and whether each is full."""
-    return batching.manifest(batching.cap(batched(spark, tables_dir)))
+    return batching.manifest(batching.cap(batched(spark, tables_dir, keep=())))
 
 
 def overflow_records(spark: SparkSession, tables_dir: str) -> DataFrame:
