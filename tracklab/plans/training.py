@@ -24,7 +24,7 @@ from tracklab.operators import models as M
 from tracklab.operators import ratings as rt
 from tracklab.operators.tracks import clean_popularity, feature_means, impute_features, type_tracks
 from tracklab.plans.tracks import load_means, save_means, typed_tracks
-from tracklab.session import ensure_checkpoint_dir, path_exists, run_dir, work_dir, write_text
+from tracklab.session import ensure_checkpoint_dir, path_exists, run_dir, spread, work_dir, write_text
 from tracklab.sources.tables import TRACK_ROWS, table_path
 
 log = logging.getLogger("tracklab")
@@ -93,7 +93,7 @@ def prepare_and_persist(spark: SparkSession, typed: DataFrame, out: str):
     """Clean and impute once; write prepared tracks and ratings as tables."""
     clean = clean_popularity(typed)
     means = feature_means(clean)
-    impute_features(clean, means).write.mode("overwrite").parquet(f"{out}/prepared")
+    spread(impute_features(clean, means)).write.mode("overwrite").parquet(f"{out}/prepared")
     save_means(spark, means, f"{out}/means")
     prepared = spark.read.parquet(f"{out}/prepared")
     rt.synthesize_ratings(prepared).write.mode("overwrite").parquet(f"{out}/ratings")

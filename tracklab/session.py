@@ -51,6 +51,19 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/tracklab/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least as many partitions as the session's default parallelism.
+
+    Iterative fits pass over their input many times; an input read from a
+    few large files would otherwise keep most cores idle.  Inputs that are
+    already split finely are left as they are.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write `df` once to a new folder under the work folder and read it back.
 
