@@ -123,3 +123,14 @@ def test_answers_one_json_per_request(spark, folder):
             ranks = [x["rank"] for x in body["recommendations"]]
             assert ranks == sorted(ranks) and set(ranks) == set(range(1, 11))
     assert mine == counts
+
+
+def test_added_model_reports(spark, folder, models):
+    cov = training.recommendation_coverage(spark, folder).first()
+    top = training.top_items_per_user(spark, folder)
+    assert cov["n_recommended_items"] == top.select("item_id_int").distinct().count()
+    assert 0 < cov["coverage"] <= 1 and 0 < cov["top_item_share"] <= 1
+    prof = {r["cluster_id"]: r for r in training.cluster_profile(spark, folder).collect()}
+    fit = {r["cluster_id"]: r["n_tracks"] for r in training.fit_audio_clusters(spark, folder).collect()}
+    assert {k: v["n_tracks"] for k, v in prof.items()} == fit
+    assert prof[0]["mean_energy"] > prof[1]["mean_energy"]

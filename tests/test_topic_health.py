@@ -44,3 +44,14 @@ def test_resent_first_copy(spark):
     got = {bytes(r["value"]): (r["n_copies"], r["first_partition"], r["first_offset"])
            for r in th.resent_messages(df).collect()}
     assert got == {b"a": (2, 0, 9), b"": (2, 2, 1)}
+
+
+def test_quarantine_report_counts_rejections(spark):
+    from tests.conftest import data_dir
+    from tracklab.plans import topic
+    folder = data_dir("odd")
+    rep = topic.quarantine_report(spark, folder).collect()
+    verdicts = topic.split_malformed_messages(spark, folder)
+    rejected = verdicts.where("NOT valid").groupBy("reason", "partition").count().collect()
+    assert {(r["reason"], r["partition"]): r["n_messages"] for r in rep} == \
+        {(r["reason"], r["partition"]): r["count"] for r in rejected}

@@ -169,3 +169,15 @@ def publish_track_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     sent = topic.publish(numbered.withColumn("timestamp", F.current_timestamp()), path=path)
     log.info("published %d records to %s", sent, path)
     return numbered.select("id", "value")
+
+
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages per reason and partition, with the first and last offset.
+
+    Shows which producer defects dominate and where they start.
+    """
+    rejected = msg.with_verdict(messages(spark, tables_dir)).where(~F.col("valid"))
+    return rejected.groupBy("reason", "partition").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"))

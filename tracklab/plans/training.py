@@ -366,3 +366,50 @@ def train_models_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_dir(spark, "per-batch-models")
     typed.write.parquet(f"{path}/batches")
     return train_per_batch(spark, spark.read.parquet(f"{path}/batches"), path)
+
+
+def recommendation_coverage(spark: SparkSession, tables_dir: str, n: int = C.TOP_N) -> DataFrame:
+    """How widely the recommender spreads its top-n lists over the items.
+
+    One row: trained users and items, distinct items appearing in any user's
+    top n, their share of all items, and the share of all top-n slots taken
+    by the single most recommended item (a sign of popularity collapse).
+    """
+    m = models_for(spark, tables_dir)
+    top = M.top_items(m.recommender, n=n)
+    per_item = top.groupBy("item_id_int").agg(F.count(F.lit(1)).alias("slots"))
+    slots = per_item.agg(F.count(F.lit(1)).alias("n_recommended_items"),
+                         F.sum("slots").alias("n_slots"), F.max("slots").alias("top_slots"))
+    sizes = m.ratings().agg(F.count_distinct("user_id").alias("n_users"),
+                            F.count_distinct("item_id_int").alias("n_items"))
+    one = F.lit(1).alias("__one")
+    joined = sizes.select("*", one).join(slots.select("*", one), "__one")
+    return joined.select("n_users", "n_items", "n_recommended_items",
+                         (F.col("n_recommended_items") / F.col("n_items")).alias("coverage"),
+                         (F.col("top_slots") / F.col("n_slots")).alias("top_item_share"))
+
+
+def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per audio cluster: size, description, mean imputed features and top genre.
+
+    Checks that the descriptions fit: the energetic cluster should be loud
+    and fast, the calm one acoustic.
+    """
+    from tracklab.sources.tables import CLUSTER_DESCRIPTIONS, read_table
+    m = models_for(spark, tables_dir)
+    assigned = M.assign_clusters(m.clusterer, m.prepared())
+    means = assigned.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("n_tracks"),
+        *[F.avg(c).alias(f"mean_{f}") for f, c in zip(C.FEATURES, C.IMPUTED_FEATURES)])
+    genres = (assigned.where(F.col("genre").isNotNull())
+              .groupBy("cluster_id", "genre").agg(F.count(F.lit(1)).alias("n")))
+    # Most common genre per cluster; ties go to the smaller label.
+    top = genres.groupBy("cluster_id").agg(
+        F.min_by("genre", F.struct(-F.col("n"), F.col("genre"))).alias("top_genre"),
+        F.max("n").alias("top_genre_tracks"))
+    described = M.describe_clusters(means, read_table(spark, tables_dir, CLUSTER_DESCRIPTIONS)
+                                    .where(F.col("cluster_id").between(0, C.KMEANS_K - 1)))
+    # One row per cluster on both sides (k rows).
+    return (described.join(F.broadcast(top), "cluster_id", "left")
+            .select("cluster_id", "description", "n_tracks", "top_genre", "top_genre_tracks",
+                    *[f"mean_{f}" for f in C.FEATURES]))
