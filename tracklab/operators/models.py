@@ -142,13 +142,15 @@ def assign_clusters(model: PipelineModel, df: DataFrame, out: str = "cluster_id"
     return scored.drop("features_km", "scaled_km", "raw_cluster")
 
 
-def describe_clusters(scored: DataFrame, descriptions: DataFrame, col: str = "cluster_id") -> DataFrame:
+def describe_clusters(scored: DataFrame, descriptions: DataFrame, col: str = "cluster_id",
+                      k: int = C.KMEANS_K) -> DataFrame:
     """Attach each cluster's description; ids without one get a fixed text.
 
-    The description table has one row per cluster id (k rows), so it is
-    broadcast.
+    Descriptions are keyed by cluster id, so after keeping ids 0..k-1 the
+    table has at most k rows and is broadcast.
     """
-    d = descriptions.select(F.col("cluster_id").alias("__cid"), F.col("description").alias("__desc"))
+    d = (descriptions.where(F.col("cluster_id").between(0, k - 1))
+         .select(F.col("cluster_id").alias("__cid"), F.col("description").alias("__desc")))
     joined = scored.join(F.broadcast(d), scored[col] == d["__cid"], "left")
     return joined.withColumn("description", F.when(F.col(col).isNotNull(),
                                                    F.coalesce("__desc", F.lit(C.UNKNOWN_CLUSTER)))

@@ -37,9 +37,8 @@ def cluster_answers(clusterer, parsed: DataFrame, descriptions: DataFrame,
     """(request_id, cluster_id, description, status) for parsed feature requests."""
     scored = M.assign_clusters(clusterer, _model_inputs(parsed))
     scored = scored.withColumn("cluster_id", F.when(F.col("status") == F.lit(C.OK), F.col("cluster_id")))
-    # Descriptions are keyed by cluster id, so at most k rows survive the filter.
-    bounded = descriptions.where(F.col("cluster_id").between(0, k - 1))
-    return M.describe_clusters(scored, bounded).select("request_id", "cluster_id", "description", "status")
+    return M.describe_clusters(scored, descriptions, k=k).select(
+        "request_id", "cluster_id", "description", "status")
 
 
 def known_user_status(seeded: DataFrame, users: DataFrame) -> DataFrame:

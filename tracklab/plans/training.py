@@ -79,6 +79,12 @@ class TrainedModels:
             self._means = load_means(self.spark, f"{self.path}/means")
         return self._means
 
+    def load_all(self) -> "TrainedModels":
+        """Read every model and the label list now, failing if any is unreadable."""
+        for name in ("recommender", "classifier", "clusterer", "labels", "means"):
+            getattr(self, name)
+        return self
+
     def catalog(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/catalog")
 
@@ -407,8 +413,7 @@ def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     top = genres.groupBy("cluster_id").agg(
         F.min_by("genre", F.struct(-F.col("n"), F.col("genre"))).alias("top_genre"),
         F.max("n").alias("top_genre_tracks"))
-    described = M.describe_clusters(means, read_table(spark, tables_dir, CLUSTER_DESCRIPTIONS)
-                                    .where(F.col("cluster_id").between(0, C.KMEANS_K - 1)))
+    described = M.describe_clusters(means, read_table(spark, tables_dir, CLUSTER_DESCRIPTIONS))
     # One row per cluster on both sides (k rows).
     return (described.join(F.broadcast(top), "cluster_id", "left")
             .select("cluster_id", "description", "n_tracks", "top_genre", "top_genre_tracks",
