@@ -74,7 +74,7 @@ def fit_classifier(prepared: DataFrame, labels: list, seed: int = C.SEED,
     """Index genres, assemble the nine imputed features, fit a random forest."""
     stages = [label_indexer(labels),
               VectorAssembler(inputCols=C.IMPUTED_FEATURES, outputCol="features_rf",
-                              handleInvalid="skip"),
+                              handleInvalid="keep"),
               RandomForestClassifier(labelCol="genre_label", featuresCol="features_rf",
                                      numTrees=trees, maxDepth=depth, seed=seed)]
     return Pipeline(stages=stages).fit(prepared)
@@ -84,11 +84,25 @@ def classifier_labels(model: PipelineModel) -> list:
     return list(model.stages[0].labels)
 
 
+def _keep_rows(model: PipelineModel) -> PipelineModel:
+    """Let the feature assembler pass every row.
+
+    Inputs reach the models already validated (imputed tracks, or requests
+    whose invalid features were replaced), so no row needs dropping, and a
+    not-null filter would only be pushed below the request parsing and
+    repeat it.
+    """
+    for stage in model.stages:
+        if isinstance(stage, VectorAssembler):
+            stage.setHandleInvalid("keep")
+    return model
+
+
 def predict_genres(model: PipelineModel, df: DataFrame, labels: list = None,
                    out: str = "predicted_genre") -> DataFrame:
     """Add the predicted genre label for rows with the nine imputed features."""
     labels = classifier_labels(model) if labels is None else labels
-    scored = model.transform(df)
+    scored = _keep_rows(model).transform(df)
     return scored.withColumn(out, decode_label("prediction", labels, C.UNKNOWN_GENRE)).drop(
         "features_rf", "rawPrediction", "probability", "prediction", "genre_label")
 
@@ -103,7 +117,7 @@ def fit_clusterer(prepared: DataFrame, k: int = C.KMEANS_K, seed: int = C.SEED,
                   max_iter: int = C.KMEANS_MAX_ITER, tol: float = C.KMEANS_TOL) -> PipelineModel:
     """Assemble, divide by the sample deviation (no centring), fit k-means."""
     stages = [VectorAssembler(inputCols=C.IMPUTED_FEATURES, outputCol="features_km",
-                              handleInvalid="skip"),
+                              handleInvalid="keep"),
               StandardScaler(inputCol="features_km", outputCol="scaled_km",
                              withMean=False, withStd=True),
               KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="scaled_km",
@@ -136,7 +150,7 @@ def assign_clusters(model: PipelineModel, df: DataFrame, out: str = "cluster_id"
     for new, raw in enumerate(order):
         ours[raw] = new
     mapping = F.array(*[F.lit(x) for x in ours])
-    scored = model.transform(df).withColumn(out, F.get(mapping, F.col("raw_cluster")).cast("int"))
+    scored = _keep_rows(model).transform(df).withColumn(out, F.get(mapping, F.col("raw_cluster")).cast("int"))
     if keep_scaled:
         scored = scored.withColumn("scaled", vector_to_array("scaled_km"))
     return scored.drop("features_km", "scaled_km", "raw_cluster")

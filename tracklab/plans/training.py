@@ -30,6 +30,14 @@ from tracklab.sources.tables import TRACK_ROWS, table_path
 log = logging.getLogger("tracklab")
 COMPLETE = "_COMPLETE"
 
+# Model sets already trained or opened in this application, by folder, so
+# scoring jobs reuse models held in memory instead of reading them again.
+_OPEN = {}
+
+
+def _key(spark: SparkSession, path: str):
+    return spark.sparkContext.applicationId, path
+
 
 class TrainedModels:
     """A saved set of models and the tables scoring reads.
@@ -119,6 +127,7 @@ def row_counts(source: DataFrame, prepared: DataFrame, ratings: DataFrame) -> di
 def train(spark: SparkSession, typed: DataFrame, out: str, source: DataFrame = None) -> TrainedModels:
     """Train all three models on typed tracks and save everything under `out`."""
     ensure_checkpoint_dir(spark)
+    _OPEN.pop(_key(spark, out), None)
     prepared, ratings, means = prepare_and_persist(spark, typed, out)
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     ratings = ratings.persist(StorageLevel.MEMORY_AND_DISK)
@@ -140,7 +149,9 @@ def train(spark: SparkSession, typed: DataFrame, out: str, source: DataFrame = N
         prepared.unpersist()
         ratings.unpersist()
     write_text(spark, f"{out}/{COMPLETE}", "complete\n")
-    return TrainedModels(spark, out, als, rf, km, labels, means, loaded=True)
+    trained = TrainedModels(spark, out, als, rf, km, labels, means, loaded=True)
+    _OPEN[_key(spark, out)] = trained
+    return trained
 
 
 def load(spark: SparkSession, path: str) -> TrainedModels:
@@ -166,8 +177,13 @@ def models_for(spark: SparkSession, tables_dir: str) -> TrainedModels:
     """Models trained on the tables in `tables_dir`: loaded if saved, else trained."""
     path = _models_path(spark, tables_dir)
     if path_exists(spark, f"{path}/{COMPLETE}"):
+        held = _OPEN.get(_key(spark, path))
+        if held is not None:
+            return held
         try:
-            return load(spark, path)
+            opened = load(spark, path)
+            _OPEN[_key(spark, path)] = opened
+            return opened
         except FileNotFoundError as err:
             log.warning("%s; training again", err)
     return train(spark, typed_tracks(spark, tables_dir), path)
