@@ -134,3 +134,29 @@ def test_added_model_reports(spark, folder, models):
     fit = {r["cluster_id"]: r["n_tracks"] for r in training.fit_audio_clusters(spark, folder).collect()}
     assert {k: v["n_tracks"] for k, v in prof.items()} == fit
     assert prof[0]["mean_energy"] > prof[1]["mean_energy"]
+
+
+def test_no_ratings_skips_the_recommender(spark):
+    import tempfile
+    from tests.test_tracks import SCHEMA, _track
+    from tracklab.operators import requests as ops
+    from tracklab.operators import scoring as sc
+    from tracklab.operators.tracks import type_tracks
+    # Made-up tracks: every popularity is NaN, so no rating is finite.
+    rows = [_track(i, pop="NaN", genre=("rock" if i % 2 else "jazz"), energy=str(0.1 + 0.8 * (i % 2)))
+            for i in range(12)]
+    trained = training.train(spark, type_tracks(spark.createDataFrame(rows, SCHEMA)),
+                             tempfile.mkdtemp(prefix="models-"))
+    assert trained.recommender is None
+    reopened = training.load(spark, trained.path)
+    assert reopened.recommender is None and reopened.labels == ["jazz", "rock"]
+    reqs = spark.createDataFrame([(1, "/recommend", '{"liked_songs": ["t1"]}')],
+                                 "request_id LONG, endpoint STRING, body STRING")
+    out = sc.recommendation_answers(reopened.recommender, reopened.catalog(), ops.validate_liked(reqs)).collect()
+    assert [(r["request_id"], r["status"]) for r in out] == [(1, "no_recommendations")]
+
+
+def test_missing_models_fail_clearly(spark):
+    import tempfile
+    with pytest.raises(FileNotFoundError, match="_COMPLETE"):
+        training.load(spark, tempfile.mkdtemp(prefix="empty-"))
