@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir

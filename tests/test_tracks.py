@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tracklab.config import FEATURES, SOURCE_COLUMNS
 from tracklab.functions.parsing import parse_decimal, parse_int, popularity_kind

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklab.config import FEATURES, IMPUTED_FEATURES, SOURCE_COLUMNS
-from tracklab.functions.parsing import empty_to_null, is_finite, popularity_kind
+from tracklab.functions.parsing import empty_to_null, is_finite, parse_decimal, popularity_kind
 
 
 def _unpivot(row_df: DataFrame, features, fields) -> DataFrame:
@@ -19,13 +19,12 @@ def _unpivot(row_df: DataFrame, features, fields) -> DataFrame:
     return row_df.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
-def feature_missing_report(raw: DataFrame, typed: DataFrame = None) -> DataFrame:
+def feature_missing_report(raw: DataFrame) -> DataFrame:
     """Per feature: rows, NULL after typing, NaN, and non-empty text typed NULL.
 
     `raw` has the feature columns as text; they are typed here with the track
     schema, so one pass over the raw rows is enough.
     """
-    from tracklab.functions.parsing import parse_decimal
     aggs = []
     for c in FEATURES:
         t = parse_decimal(empty_to_null(c))

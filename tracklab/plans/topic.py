@@ -5,12 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklab.config import BATCH_SIZE, FEATURES, MAX_BATCHES
+from tracklab.config import BATCH_SIZE, FEATURES, SOURCE_COLUMNS
 from tracklab.functions.records import encode_record
-from tracklab.config import SOURCE_COLUMNS
 from tracklab.operators import batching, messages as msg, topic_health as th
 from tracklab.operators.tracks import type_tracks
-from tracklab.operators.reports import _unpivot
 from tracklab.functions.parsing import is_missing
 from tracklab.session import join_small, materialize, run_dir
 from tracklab.sources import topic

@@ -14,7 +14,7 @@ import logging
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklab import config as C
@@ -22,7 +22,7 @@ from tracklab.operators import catalog as cat
 from tracklab.operators import features as feat
 from tracklab.operators import models as M
 from tracklab.operators import ratings as rt
-from tracklab.operators.tracks import clean_popularity, feature_means, impute_features, type_tracks
+from tracklab.operators.tracks import clean_popularity, feature_means, impute_features
 from tracklab.plans.tracks import load_means, save_means, typed_tracks
 from tracklab.session import ensure_checkpoint_dir, path_exists, run_dir, spread, work_dir, write_text
 from tracklab.sources.tables import TRACK_ROWS, table_path

@@ -23,7 +23,6 @@ from tracklab.config import BATCH_SIZE, MAX_BATCHES
 from tracklab.operators import batching
 from tracklab.operators.messages import decode, with_verdict
 from tracklab.sources.csv_files import write_batches
-from tracklab.session import join_small
 
 log = logging.getLogger("tracklab")
 
