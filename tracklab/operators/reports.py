@@ -61,15 +61,20 @@ def duplicate_track_ids(raw: DataFrame) -> DataFrame:
     """Track ids listed more than once, with their number of distinct versions.
 
     A version is the combination of the 18 columns other than id and
-    track_id, NULLs equal.  The distinct count is planned as two aggregations
-    (by id and version, then by id), each with map-side combining, so a hot
-    track id does not gather its rows in one place.
+    track_id, NULLs equal.  Repeats are rare, so the ids listed twice or more
+    are found first by shuffling only the id; the full rows of those ids are
+    then counted.  The distinct count is planned as two aggregations (by id
+    and version, then by id), each combining map-side, so a hot track id does
+    not gather its rows in one place.
     """
+    from tracklab.session import join_small
     others = [c for c in SOURCE_COLUMNS if c not in ("id", "track_id")]
-    return (raw.groupBy("track_id")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_distinct(F.struct(*others)).alias("n_variants"))
-            .where(F.col("n_rows") >= 2))
+    repeated = (raw.groupBy("track_id").agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") >= 2).select("track_id"))
+    rows = join_small(raw.select("track_id", *others), repeated, "track_id", "left_semi")
+    return rows.groupBy("track_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(F.struct(*others)).alias("n_variants"))
 
 
 def _artists(raw: DataFrame) -> DataFrame:

@@ -35,10 +35,19 @@ def late_messages(messages: DataFrame, tolerance_s: int = 60, span: int = SPAN)
 
 
 def resent_messages(messages: DataFrame) -> DataFrame:
-    """Values delivered two or more times, with the first copy's position."""
+    """Values delivered two or more times, with the first copy's position.
+
+    Copies are rare, so values are first grouped by a 64-bit hash (an 8-byte
+    shuffle instead of the whole value); only messages whose hash repeats are
+    then grouped by the value itself, which also separates hash collisions.
+    """
+    keyed = messages.where(F.col("value").isNotNull()).select(
+        F.xxhash64("value").alias("__h"), "partition", "offset", "value")
+    repeated = (keyed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") >= 2).select("__h"))
+    candidates = join_small(keyed, repeated, "__h", "left_semi")
     first = F.min(F.struct("partition", "offset"))
-    return (messages.where(F.col("value").isNotNull())
-            .groupBy("value")
+    return (candidates.groupBy("value")
             .agg(F.count(F.lit(1)).alias("n_copies"), first.alias("__first"))
             .where(F.col("n_copies") >= 2)
             .select("value", "n_copies", F.col("__first.partition").alias("first_partition"),
