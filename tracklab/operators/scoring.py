@@ -45,11 +45,12 @@ def known_user_status(seeded: DataFrame, users: DataFrame) -> DataFrame:
     """Turn 'ok' into 'no_recommendations' when the seed user was not trained.
 
     `users` holds pseudo-user ids, at most the number of buckets, so it is
-    broadcast after a size check.
+    broadcast after a size check.  Rows that are not 'ok' keep their status.
     """
     flagged = join_small(seeded, users.select("user_id").distinct().withColumn("__trained", F.lit(True)),
                          "user_id", "left")
-    return flagged.withColumn("status", F.when(F.col("__trained").isNull(), F.lit(C.NO_RECOMMENDATIONS))
+    untrained = (F.col("status") == F.lit(C.OK)) & F.col("__trained").isNull()
+    return flagged.withColumn("status", F.when(untrained, F.lit(C.NO_RECOMMENDATIONS))
                               .otherwise(F.col("status"))).drop("__trained")
 
 
@@ -58,32 +59,34 @@ def recommendation_answers(recommender, catalog: DataFrame, validated: DataFrame
     """Rows (request_id, status, rank, score, track_id, track_name, artist_name, genre).
 
     Every request gets its status; 'ok' requests get one row per rank and
-    distinct catalog details of the recommended item.
+    distinct catalog details of the recommended item.  Statuses and seed
+    users are written once, so the request bodies are parsed once however
+    many branches read them.
     """
-    seeded = ops.seed_users(validated).select("request_id", "status", "user_id")
+    ok_rows = F.col("status") == F.lit(C.OK)
+    seeds = ops.seed_users(validated).select("request_id", "user_id")
+    base = validated.select("request_id", "status").join(seeds, "request_id", "left")
     if recommender is None:
-        seeded = seeded.withColumn("status", F.lit(C.NO_RECOMMENDATIONS))
+        base = base.withColumn("status", F.when(ok_rows, F.lit(C.NO_RECOMMENDATIONS)).otherwise(F.col("status")))
     else:
-        seeded = known_user_status(seeded, M.trained_users(recommender))
-    ok = seeded.where(F.col("status") == F.lit(C.OK))
-    not_ok = (validated.where(F.col("status") != F.lit(C.OK)).select("request_id", "status")
-              .unionByName(seeded.where(F.col("status") != F.lit(C.OK)).select("request_id", "status")))
+        base = known_user_status(base, M.trained_users(recommender))
+    base = materialize(base, "liked-request-status")
+    cols = ["request_id", "status", "rank", "score", "track_id", "track_name", "artist_name", "genre"]
     empty = [F.lit(None).cast(t).alias(c) for c, t in
              [("rank", "int"), ("score", "float"), ("track_id", "string"), ("track_name", "string"),
               ("artist_name", "string"), ("genre", "string")]]
-    not_ok = not_ok.select("request_id", "status", *empty)
+    not_ok = base.where(~ok_rows).select("request_id", "status", *empty)
     if recommender is None:
         return not_ok
 
-    users = ok.select("user_id").distinct()
-    recs = materialize(M.top_items(recommender, users, n), "recommendations")
+    ok = base.where(ok_rows)
+    recs = materialize(M.top_items(recommender, ok.select("user_id").distinct(), n), "recommendations")
     details = catalog.select("item_id_int", "track_id", "track_name", "artist_name", "genre").distinct()
     wanted = details.join(recs.select("item_id_int").distinct(), "item_id_int", "left_semi")
     rec_details = materialize(join_small(recs, wanted, "item_id_int", max_rows=RECS_BROADCAST_ROWS),
                               "recommendation-details")
     answered = join_small(ok.select("request_id", "status", "user_id"), rec_details, "user_id",
                           max_rows=RECS_BROADCAST_ROWS)
-    cols = ["request_id", "status", "rank", "score", "track_id", "track_name", "artist_name", "genre"]
     return answered.select(*cols).unionByName(not_ok.select(*cols))
 
 
