@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tracklab.config import BATCH_SIZE, MAX_BATCHES
 from tracklab.operators import batching
 from tracklab.operators.messages import decode, with_verdict
+from tracklab.session import path_exists
 from tracklab.sources.csv_files import write_batches
 
 log = logging.getLogger("tracklab")
@@ -89,8 +90,17 @@ def stage_messages(stream: DataFrame, layout: IngestLayout, resume: DataFrame =
     return q
 
 
+STAGED_SCHEMA = ("partition INT, offset BIGINT, timestamp TIMESTAMP, valid BOOLEAN, "
+                 "reason STRING, value BINARY")
+
+
 def staged(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """All staged messages with their verdicts (each message once)."""
+    """All staged messages with their verdicts (each message once).
+
+    An empty topic stages nothing; the result is then an empty table.
+    """
+    if not path_exists(spark, layout.verdicts):
+        return spark.createDataFrame([], STAGED_SCHEMA)
     return spark.read.parquet(layout.verdicts).drop("epoch")
 
 
