@@ -10,6 +10,7 @@ load it and fail clearly when any part is missing.
 
 import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -137,13 +138,29 @@ def train(spark: SparkSession, typed: DataFrame, out: str, source: DataFrame = N
         labels = feat.label_list(feat.genre_counts(prepared))
         spark.createDataFrame(list(enumerate(labels)), "genre_index INT, genre STRING") \
             .coalesce(1).write.mode("overwrite").parquet(f"{out}/labels")
-        als = M.fit_recommender(ratings)
-        if als is not None:
-            als.write().overwrite().save(f"{out}/recommender")
-        rf = M.fit_classifier(prepared, labels)
-        rf.write().overwrite().save(f"{out}/classifier")
-        km = M.fit_clusterer(prepared)
-        km.write().overwrite().save(f"{out}/clusterer")
+
+        def fit_recommender():
+            model = M.fit_recommender(ratings)
+            if model is not None:
+                model.write().overwrite().save(f"{out}/recommender")
+            return model
+
+        def fit_classifier():
+            model = M.fit_classifier(prepared, labels)
+            model.write().overwrite().save(f"{out}/classifier")
+            return model
+
+        def fit_clusterer():
+            model = M.fit_clusterer(prepared)
+            model.write().overwrite().save(f"{out}/clusterer")
+            return model
+
+        # The fits are independent Spark jobs over the same persisted inputs;
+        # submitting them together lets one fit's driver-side work overlap
+        # another's executor work.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            jobs = [pool.submit(f) for f in (fit_recommender, fit_classifier, fit_clusterer)]
+            als, rf, km = [j.result() for j in jobs]
         cat.build_catalog(prepared).write.mode("overwrite").parquet(f"{out}/catalog")
     finally:
         prepared.unpersist()
