@@ -18,6 +18,7 @@ from tracklab.operators import reports as rep
 from tracklab.operators.tracks import clean_popularity as _clean
 from tracklab.operators.tracks import prepare_tracks, type_tracks
 from tracklab.session import run_dir
+from tracklab.sources.catalog import read_catalog, write_catalog
 from tracklab.sources.tables import TRACK_ROWS, read_table
 
 
@@ -170,8 +171,8 @@ def build_track_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalog scoring reads, overwritten as a Parquet table."""
     df, _ = prepared(spark, tables_dir)
     path = run_dir(spark, "catalog")
-    cat.build_catalog(df).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    write_catalog(cat.build_catalog(df), path)
+    return read_catalog(spark, path)
 
 
 def index_genre_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from tracklab.operators import ratings as rt
 from tracklab.operators.tracks import clean_popularity, feature_means, impute_features
 from tracklab.plans.tracks import load_means, save_means, typed_tracks
 from tracklab.session import ensure_checkpoint_dir, path_exists, run_dir, spread, work_dir, write_text
+from tracklab.sources.catalog import read_catalog, write_catalog
 from tracklab.sources.tables import TRACK_ROWS, table_path
 
 log = logging.getLogger("tracklab")
@@ -95,7 +96,7 @@ class TrainedModels:
         return self
 
     def catalog(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/catalog")
+        return read_catalog(self.spark, f"{self.path}/catalog")
 
     def ratings(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/ratings")
@@ -161,7 +162,7 @@ def train(spark: SparkSession, typed: DataFrame, out: str, source: DataFrame = N
         with ThreadPoolExecutor(max_workers=3) as pool:
             jobs = [pool.submit(f) for f in (fit_recommender, fit_classifier, fit_clusterer)]
             als, rf, km = [j.result() for j in jobs]
-        cat.build_catalog(prepared).write.mode("overwrite").parquet(f"{out}/catalog")
+        write_catalog(cat.build_catalog(prepared), f"{out}/catalog")
     finally:
         prepared.unpersist()
         ratings.unpersist()
