@@ -256,12 +256,15 @@ def kmeans_cost_by_k(spark: SparkSession, tables_dir: str, ks=range(2, 9)) -> Da
     """Within-cluster cost of k-means on scaled features for k = 2..8."""
     m = models_for(spark, tables_dir)
     prepared = m.prepared().persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
+
+    def cost(k):
+        summary = M.fit_clusterer(prepared, k=k).stages[-1].summary
+        return k, float(summary.trainingCost), int(summary.numIter)
+
     try:
-        for k in ks:
-            model = M.fit_clusterer(prepared, k=k)
-            summary = model.stages[-1].summary
-            rows.append((k, float(summary.trainingCost), int(summary.numIter)))
+        # Independent fits over one persisted input, submitted together.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            rows = list(pool.map(cost, ks))
     finally:
         prepared.unpersist()
     return spark.createDataFrame(rows, "k INT, cost DOUBLE, iterations INT")
