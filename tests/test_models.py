@@ -159,3 +159,14 @@ def test_missing_models_fail_clearly(spark):
     import tempfile
     with pytest.raises(FileNotFoundError, match="_COMPLETE"):
         training.load(spark, tempfile.mkdtemp(prefix="empty-"))
+
+
+def test_catalog_genre_scores_beat_majority(spark, folder, models):
+    scored = training.score_catalog_genres(spark, folder)
+    n = scored.count()
+    assert n == models.catalog().count()
+    hits = scored.where(F.col("predicted_genre") == F.col("genre")).count()
+    top = scored.groupBy("genre").count().agg(F.max("count")).first()[0]
+    assert hits / n > top / n
+    labels = set(models.labels) | {"unknown_genre_label"}
+    assert {r[0] for r in scored.select("predicted_genre").distinct().collect()} <= labels
