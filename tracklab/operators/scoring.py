@@ -81,8 +81,10 @@ def recommendation_answers(recommender, catalog: DataFrame, validated: DataFrame
 
     ok = base.where(ok_rows)
     recs = materialize(M.top_items(recommender, ok.select("user_id").distinct(), n), "recommendations")
-    details = catalog.select("item_id_int", "track_id", "track_name", "artist_name", "genre").distinct()
-    wanted = details.join(recs.select("item_id_int").distinct(), "item_id_int", "left_semi")
+    # Only catalog rows of recommended items are de-duplicated, not the catalog.
+    rec_items = recs.select("item_id_int").distinct()
+    wanted = (join_small(catalog, rec_items, "item_id_int", "left_semi")
+              .select("item_id_int", "track_id", "track_name", "artist_name", "genre").distinct())
     rec_details = materialize(join_small(recs, wanted, "item_id_int", max_rows=RECS_BROADCAST_ROWS),
                               "recommendation-details")
     answered = join_small(ok.select("request_id", "status", "user_id"), rec_details, "user_id",
