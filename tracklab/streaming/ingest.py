@@ -155,3 +155,30 @@ def totals(spark: SparkSession, layout: IngestLayout, max_batches: int = MAX_BAT
     # Both sides are single aggregate rows, joined on a constant key.
     one = F.lit(1).alias("__one")
     return verdicts.select("*", one).join(batched.select("*", one), "__one").drop("__one")
+
+
+def minute_counts(stream: DataFrame, root: str, trigger: dict = None) -> DataFrame:
+    """Messages and accepted messages per minute of producer time.
+
+    A complete-mode streaming aggregation keeps one small state row per
+    minute, so a late message still counts in its own minute; every
+    micro-batch rewrites the (small) result table, which is returned once the
+    backlog is drained.
+    """
+    counts = (with_verdict(stream)
+              .groupBy(F.window("timestamp", "1 minute").start.alias("window_start"))
+              .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if("valid").alias("n_accepted")))
+
+    def write_all(df: DataFrame, epoch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{root}/counts")
+
+    q = (counts.writeStream.outputMode("complete").foreachBatch(write_all)
+         .option("checkpointLocation", f"{root}/_checkpoint")
+         .trigger(**(trigger or {"availableNow": True})).start())
+    q.awaitTermination()
+    if q.exception():
+        raise RuntimeError(f"stream failed: {q.exception()}")
+    spark = stream.sparkSession
+    if not path_exists(spark, f"{root}/counts"):
+        return spark.createDataFrame([], "window_start TIMESTAMP, n_messages BIGINT, n_accepted BIGINT")
+    return spark.read.parquet(f"{root}/counts")
