@@ -180,6 +180,18 @@ def load(spark: SparkSession, path: str) -> TrainedModels:
     return TrainedModels(spark, path)
 
 
+def train_from_batches(spark: SparkSession, batches_path: str, out: str) -> TrainedModels:
+    """Train on the headed CSV batch folders that ingest writes, pooled.
+
+    The folders are read with the fixed track schema (never inferred),
+    quoted fields may span lines, and every batch number is included.
+    """
+    from tracklab.operators.tracks import type_tracks
+    from tracklab.sources.csv_files import read_batches
+    rows = read_batches(spark, batches_path)
+    return train(spark, type_tracks(rows), out, source=rows)
+
+
 def _models_path(spark: SparkSession, tables_dir: str) -> str:
     """Model folder for a source table: keyed by its path, size and time."""
     src = table_path(tables_dir, TRACK_ROWS)
