@@ -42,7 +42,7 @@ def prepared(spark: SparkSession, tables_dir: str):
 def save_means(spark: SparkSession, means: dict, path: str) -> None:
     """Write the nine imputation means as a small table (one row per feature)."""
     spark.createDataFrame([(f, float(m)) for f, m in means.items()],
-                          "feature STRING, mean DOUBLE").coalesce(1).write.mode("overwrite").parquet(path)
+                          "feature STRING, mean DOUBLE").coalesce(1).write.parquet(path)
 
 
 def load_means(spark: SparkSession, path: str) -> dict:
@@ -191,7 +191,7 @@ def scale_audio_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     vecs = assemble_feature_vectors(spark, tables_dir).withColumn(
         "fv", array_to_vector("features"))
     scaler = StandardScaler(inputCol="fv", outputCol="sv", withMean=False, withStd=True).fit(vecs)
-    scaler.write().overwrite().save(run_dir(spark, "feature-scaler"))
+    scaler.write().save(run_dir(spark, "feature-scaler"))
     return scaler.transform(vecs).select("id", vector_to_array("sv").alias("scaled"))
 
 

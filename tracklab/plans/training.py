@@ -25,7 +25,8 @@ from tracklab.operators import models as M
 from tracklab.operators import ratings as rt
 from tracklab.operators.tracks import clean_popularity, feature_means, impute_features
 from tracklab.plans.tracks import load_means, save_means, typed_tracks
-from tracklab.session import ensure_checkpoint_dir, path_exists, run_dir, spread, work_dir, write_text
+from tracklab.session import (ensure_checkpoint_dir, latest_version, next_version, path_exists, run_dir,
+                              spread, work_dir, write_text)
 from tracklab.sources.catalog import read_catalog, write_catalog
 from tracklab.sources.tables import TRACK_ROWS, table_path
 
@@ -109,10 +110,10 @@ def prepare_and_persist(spark: SparkSession, typed: DataFrame, out: str):
     """Clean and impute once; write prepared tracks and ratings as tables."""
     clean = clean_popularity(typed)
     means = feature_means(clean)
-    spread(impute_features(clean, means)).write.mode("overwrite").parquet(f"{out}/prepared")
+    spread(impute_features(clean, means)).write.parquet(f"{out}/prepared")
     save_means(spark, means, f"{out}/means")
     prepared = spark.read.parquet(f"{out}/prepared")
-    rt.synthesize_ratings(prepared).write.mode("overwrite").parquet(f"{out}/ratings")
+    rt.synthesize_ratings(prepared).write.parquet(f"{out}/ratings")
     return prepared, spark.read.parquet(f"{out}/ratings"), means
 
 
@@ -127,7 +128,10 @@ def row_counts(source: DataFrame, prepared: DataFrame, ratings: DataFrame) -> di
 
 
 def train(spark: SparkSession, typed: DataFrame, out: str, source: DataFrame = None) -> TrainedModels:
-    """Train all three models on typed tracks and save everything under `out`."""
+    """Train all three models on typed tracks and save everything under `out`.
+
+    `out` must be a new folder; a newer training run writes a newer folder.
+    """
     ensure_checkpoint_dir(spark)
     _OPEN.pop(_key(spark, out), None)
     prepared, ratings, means = prepare_and_persist(spark, typed, out)
@@ -138,22 +142,22 @@ def train(spark: SparkSession, typed: DataFrame, out: str, source: DataFrame = N
         log.info("training row counts: %s", counts)
         labels = feat.label_list(feat.genre_counts(prepared))
         spark.createDataFrame(list(enumerate(labels)), "genre_index INT, genre STRING") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{out}/labels")
+            .coalesce(1).write.parquet(f"{out}/labels")
 
         def fit_recommender():
             model = M.fit_recommender(ratings)
             if model is not None:
-                model.write().overwrite().save(f"{out}/recommender")
+                model.write().save(f"{out}/recommender")
             return model
 
         def fit_classifier():
             model = M.fit_classifier(prepared, labels)
-            model.write().overwrite().save(f"{out}/classifier")
+            model.write().save(f"{out}/classifier")
             return model
 
         def fit_clusterer():
             model = M.fit_clusterer(prepared)
-            model.write().overwrite().save(f"{out}/clusterer")
+            model.write().save(f"{out}/clusterer")
             return model
 
         # The fits are independent Spark jobs over the same persisted inputs;
@@ -192,8 +196,12 @@ def train_from_batches(spark: SparkSession, batches_path: str, out: str) -> Trai
     return train(spark, type_tracks(rows), out, source=rows)
 
 
-def _models_path(spark: SparkSession, tables_dir: str) -> str:
-    """Model folder for a source table: keyed by its path, size and time."""
+def _models_base(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the model sets for a source table: keyed by its path, size and time.
+
+    Each training run writes a new version folder under it; scoring uses the
+    newest complete one.
+    """
     src = table_path(tables_dir, TRACK_ROWS)
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(src)
@@ -204,9 +212,10 @@ def _models_path(spark: SparkSession, tables_dir: str) -> str:
 
 
 def models_for(spark: SparkSession, tables_dir: str) -> TrainedModels:
-    """Models trained on the tables in `tables_dir`: loaded if saved, else trained."""
-    path = _models_path(spark, tables_dir)
-    if path_exists(spark, f"{path}/{COMPLETE}"):
+    """Models trained on the tables in `tables_dir`: the newest saved set, else trained."""
+    base = _models_base(spark, tables_dir)
+    path = latest_version(spark, base, COMPLETE)
+    if path is not None:
         held = _OPEN.get(_key(spark, path))
         if held is not None:
             return held
@@ -216,14 +225,14 @@ def models_for(spark: SparkSession, tables_dir: str) -> TrainedModels:
             return opened
         except FileNotFoundError as err:
             log.warning("%s; training again", err)
-    return train(spark, typed_tracks(spark, tables_dir), path)
+    return train(spark, typed_tracks(spark, tables_dir), next_version(spark, base))
 
 
 # ------------------------------------------------------------------ queries
 
 def train_track_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and save all models (overwriting); return the catalog written."""
-    path = _models_path(spark, tables_dir)
+    """Train and save all models as the newest set; return the catalog written."""
+    path = next_version(spark, _models_base(spark, tables_dir))
     return train(spark, typed_tracks(spark, tables_dir), path).catalog()
 
 

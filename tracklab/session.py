@@ -84,6 +84,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _version_numbers(spark: SparkSession, base: str) -> list:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(root)
+                  if st.isDirectory() and st.getPath().getName().startswith("v=")
+                  and st.getPath().getName()[2:].isdigit())
+
+
+def next_version(spark: SparkSession, base: str) -> str:
+    """A new folder `v=<n>` under `base`, numbered after every existing one.
+
+    Outputs that are rewritten by later runs go to new version folders;
+    readers take the newest complete one, and nothing earlier is deleted.
+    """
+    numbers = _version_numbers(spark, base)
+    return f"{base.rstrip('/')}/v={(numbers[-1] + 1) if numbers else 1:08d}"
+
+
+def latest_version(spark: SparkSession, base: str, marker: str) -> str:
+    """The newest `v=<n>` folder under `base` holding `marker`, or None."""
+    for n in reversed(_version_numbers(spark, base)):
+        path = f"{base.rstrip('/')}/v={n:08d}"
+        if path_exists(spark, f"{path}/{marker}"):
+            return path
+    return None
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or a manifest) through Hadoop."""
     jvm = spark.sparkContext._jvm

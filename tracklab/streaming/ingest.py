@@ -22,36 +22,51 @@ from pyspark.sql import functions as F
 from tracklab.config import BATCH_SIZE, MAX_BATCHES
 from tracklab.operators import batching
 from tracklab.operators.messages import decode, with_verdict
-from tracklab.session import path_exists
+from tracklab.session import latest_version, next_version, path_exists, write_text
 from tracklab.sources.csv_files import write_batches
 
 log = logging.getLogger("tracklab")
+COMPLETE = "_COMPLETE"
 
 
 @dataclass
 class IngestLayout:
-    """Folders of one ingest job under its root."""
+    """Folders of one ingest job under its root.
+
+    Staged verdicts and the stream checkpoint live under the root; every run
+    writes its batches, overflow and quarantine tables to a new version folder
+    `outputs/v=<n>` (`out`), so a later run never deletes an earlier one.
+    """
     root: str
+    out: str = None
 
     @property
     def verdicts(self):
         return f"{self.root}/verdicts"
 
+    @property
+    def checkpoint(self):
+        return f"{self.root}/_checkpoint"
+
+    @property
+    def outputs(self):
+        return f"{self.root}/outputs"
+
+    @property
+    def numbered(self):
+        return f"{self.out}/numbered"
+
     @property
     def batches(self):
-        return f"{self.root}/batches"
+        return f"{self.out}/batches"
 
     @property
     def overflow(self):
-        return f"{self.root}/overflow"
+        return f"{self.out}/overflow"
 
     @property
     def quarantine(self):
-        return f"{self.root}/quarantine"
-
-    @property
-    def checkpoint(self):
-        return f"{self.root}/_checkpoint"
+        return f"{self.out}/quarantine"
 
 
 def observed_counts(messages: DataFrame) -> DataFrame:
@@ -112,17 +127,29 @@ def number_batches(spark: SparkSession, layout: IngestLayout, size: int = BATCH_
 
 
 def write_outputs(spark: SparkSession, layout: IngestLayout, size: int = BATCH_SIZE,
-                  max_batches: int = MAX_BATCHES, start=0) -> None:
-    """Write batch CSV folders, the overflow table and the quarantine table."""
-    numbered = number_batches(spark, layout, size, start)
-    numbered.write.mode("overwrite").parquet(f"{layout.root}/numbered")
-    numbered = spark.read.parquet(f"{layout.root}/numbered")
+                  max_batches: int = MAX_BATCHES, start=0) -> IngestLayout:
+    """Write batch CSV folders, the overflow table and the quarantine table.
+
+    They go to a new version folder, marked complete at the end.
+    """
+    layout.out = next_version(spark, layout.outputs)
+    number_batches(spark, layout, size, start).write.parquet(layout.numbered)
+    numbered = spark.read.parquet(layout.numbered)
     write_batches(decode(batching.cap(numbered, max_batches), keep=["batch_no"]), layout.batches)
     (batching.overflow(numbered, max_batches).select("partition", "offset", "ordinal", "value")
-     .write.mode("overwrite").parquet(layout.overflow))
+     .write.parquet(layout.overflow))
     (staged(spark, layout).where(~F.col("valid"))
      .select("partition", "offset", "timestamp", "reason", "value")
-     .write.mode("overwrite").parquet(layout.quarantine))
+     .write.parquet(layout.quarantine))
+    write_text(spark, f"{layout.out}/{COMPLETE}", "complete\n")
+    return layout
+
+
+def latest_outputs(spark: SparkSession, root: str) -> IngestLayout:
+    """The layout of the newest complete ingest run under `root`, or None."""
+    layout = IngestLayout(root)
+    layout.out = latest_version(spark, layout.outputs, COMPLETE)
+    return layout if layout.out else None
 
 
 def ingest(spark: SparkSession, stream: DataFrame, root: str, size: int = BATCH_SIZE,
@@ -131,20 +158,19 @@ def ingest(spark: SparkSession, stream: DataFrame, root: str, size: int = BATCH_
     """Consume the topic stream into numbered batches under `root`."""
     layout = IngestLayout(root)
     stage_messages(stream, layout, resume, trigger)
-    write_outputs(spark, layout, size, max_batches, start)
-    return layout
+    return write_outputs(spark, layout, size, max_batches, start)
 
 
 def batched_rows(spark: SparkSession, layout: IngestLayout,
                  max_batches: int = MAX_BATCHES) -> DataFrame:
     """Rows ingest wrote to batches: batch_no, partition, offset, 20 fields."""
-    numbered = spark.read.parquet(f"{layout.root}/numbered")
+    numbered = spark.read.parquet(layout.numbered)
     return decode(batching.cap(numbered, max_batches), keep=["batch_no", "partition", "offset"])
 
 
 def totals(spark: SparkSession, layout: IngestLayout, max_batches: int = MAX_BATCHES) -> DataFrame:
     """Final totals of the ingest job (one row)."""
-    numbered = spark.read.parquet(f"{layout.root}/numbered")
+    numbered = spark.read.parquet(layout.numbered)
     verdicts = staged(spark, layout).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_if("valid").alias("n_accepted"),
@@ -170,7 +196,9 @@ def minute_counts(stream: DataFrame, root: str, trigger: dict = None) -> DataFra
               .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if("valid").alias("n_accepted")))
 
     def write_all(df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{root}/counts")
+        # Each micro-batch writes the whole result to its own epoch folder
+        # (rewritten only when that micro-batch is replayed).
+        df.write.mode("overwrite").parquet(f"{root}/counts/epoch={epoch_id}")
 
     q = (counts.writeStream.outputMode("complete").foreachBatch(write_all)
          .option("checkpointLocation", f"{root}/_checkpoint")
@@ -181,4 +209,5 @@ def minute_counts(stream: DataFrame, root: str, trigger: dict = None) -> DataFra
     spark = stream.sparkSession
     if not path_exists(spark, f"{root}/counts"):
         return spark.createDataFrame([], "window_start TIMESTAMP, n_messages BIGINT, n_accepted BIGINT")
-    return spark.read.parquet(f"{root}/counts")
+    last = spark.read.parquet(f"{root}/counts").agg(F.max("epoch")).first()[0]
+    return spark.read.parquet(f"{root}/counts/epoch={last}")
