@@ -339,12 +339,12 @@ def genre_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     finally:
         train_rows.unpersist()
     test = M.predict_genres(model, prepared.where(test_flag & F.col("genre").isNotNull()), labels)
-    hits = test.agg(F.count(F.lit(1)).alias("n_test"),
-                    F.count_if(F.col("predicted_genre") == F.col("genre")).alias("n_hit"))
-    per_genre = test.groupBy("genre").agg(F.count(F.lit(1)).alias("n"))
-    top = per_genre.agg(F.max("n").alias("n_top"))
-    one = F.lit(1).alias("__one")
-    return (hits.select("*", one).join(top.select("*", one), "__one")
+    per_genre = test.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("predicted_genre") == F.col("genre")).alias("hits"))
+    overall = per_genre.agg(F.sum("n").alias("n_test"), F.sum("hits").alias("n_hit"),
+                            F.max("n").alias("n_top"))
+    return (overall
             .select(F.lit(n_train).cast("long").alias("n_train"), "n_test",
                     (F.col("n_hit") / F.col("n_test")).alias("accuracy"),
                     (F.col("n_top") / F.col("n_test")).alias("baseline_accuracy")))
@@ -442,13 +442,12 @@ def recommendation_coverage(spark: SparkSession, tables_dir: str, n: int = C.TOP
     m = models_for(spark, tables_dir)
     top = M.top_items(m.recommender, n=n)
     per_item = top.groupBy("item_id_int").agg(F.count(F.lit(1)).alias("slots"))
-    slots = per_item.agg(F.count(F.lit(1)).alias("n_recommended_items"),
-                         F.sum("slots").alias("n_slots"), F.max("slots").alias("top_slots"))
-    sizes = m.ratings().agg(F.count_distinct("user_id").alias("n_users"),
-                            F.count_distinct("item_id_int").alias("n_items"))
-    one = F.lit(1).alias("__one")
-    joined = sizes.select("*", one).join(slots.select("*", one), "__one")
-    return joined.select("n_users", "n_items", "n_recommended_items",
+    items = m.ratings().select("item_id_int").distinct()
+    n_users = m.ratings().select("user_id").distinct().count()
+    joined = items.join(per_item, "item_id_int", "left").agg(
+        F.count(F.lit(1)).alias("n_items"), F.count("slots").alias("n_recommended_items"),
+        F.sum("slots").alias("n_slots"), F.max("slots").alias("top_slots"))
+    return joined.select(F.lit(n_users).cast("long").alias("n_users"), "n_items", "n_recommended_items",
                          (F.col("n_recommended_items") / F.col("n_items")).alias("coverage"),
                          (F.col("top_slots") / F.col("n_slots")).alias("top_item_share"))
 

@@ -171,16 +171,19 @@ def batched_rows(spark: SparkSession, layout: IngestLayout,
 def totals(spark: SparkSession, layout: IngestLayout, max_batches: int = MAX_BATCHES) -> DataFrame:
     """Final totals of the ingest job (one row)."""
     numbered = spark.read.parquet(layout.numbered)
-    verdicts = staged(spark, layout).agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.count_if("valid").alias("n_accepted"),
-        F.count_if(~F.col("valid")).alias("n_rejected"))
-    batched = numbered.agg(
-        F.count_if(F.col("batch_no") <= max_batches).alias("n_batched"),
-        F.count_if(F.col("batch_no") > max_batches).alias("n_overflow"))
-    # Both sides are single aggregate rows, joined on a constant key.
-    one = F.lit(1).alias("__one")
-    return verdicts.select("*", one).join(batched.select("*", one), "__one").drop("__one")
+    zero = F.lit(False)
+    flags = staged(spark, layout).select(
+        F.lit(True).alias("message"), F.col("valid").alias("accepted"),
+        (~F.col("valid")).alias("rejected"), zero.alias("batched"), zero.alias("overflow"))
+    batch_flags = numbered.select(
+        zero.alias("message"), zero.alias("accepted"), zero.alias("rejected"),
+        (F.col("batch_no") <= max_batches).alias("batched"),
+        (F.col("batch_no") > max_batches).alias("overflow"))
+    # One aggregation over both tables' flags.
+    return flags.unionByName(batch_flags).agg(
+        *[F.count_if(c).alias(f"n_{n}") for c, n in
+          [("message", "messages"), ("accepted", "accepted"), ("rejected", "rejected"),
+           ("batched", "batched"), ("overflow", "overflow")]])
 
 
 def minute_counts(stream: DataFrame, root: str, trigger: dict = None) -> DataFrame:
