@@ -54,6 +54,8 @@ class TrainedModels:
         self.spark = spark
         self.path = path
         self._models = {}
+        # True when the models were fitted in this application, not read back.
+        self.fitted_here = loaded
         if loaded:
             self._models = {"recommender": recommender, "classifier": classifier, "clusterer": clusterer}
         self._labels = labels
@@ -351,9 +353,16 @@ def genre_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fresh and reloaded models must score every input identically."""
-    typed = typed_tracks(spark, tables_dir)
-    fresh = train(spark, typed, run_dir(spark, "round-trip-models"))
+    """Fresh and reloaded models must score every input identically.
+
+    The fresh copy is the newest model set if it was fitted in this
+    application (its models are still in memory); otherwise a set is trained
+    now.  The other copy is always read back from storage.
+    """
+    latest = latest_version(spark, _models_base(spark, tables_dir), COMPLETE)
+    fresh = _OPEN.get(_key(spark, latest)) if latest else None
+    if fresh is None or not fresh.fitted_here:
+        fresh = train(spark, typed_tracks(spark, tables_dir), run_dir(spark, "round-trip-models"))
     loaded = load(spark, fresh.path)
     catalog = fresh.catalog()
 
