@@ -24,11 +24,15 @@ from tracklab.operators import features as feat
 from tracklab.operators import models as M
 from tracklab.operators import ratings as rt
 from tracklab.operators.tracks import clean_popularity, feature_means, impute_features
+from tracklab.operators.tracks import type_tracks
+from tracklab.functions.parsing import is_missing
+from tracklab.sources.csv_files import read_batches
+from tracklab.plans.topic import batch_rows_typed
 from tracklab.plans.tracks import load_means, save_means, typed_tracks
 from tracklab.session import (ensure_checkpoint_dir, latest_version, next_version, path_exists, run_dir,
                               spread, work_dir, write_text)
 from tracklab.sources.catalog import read_catalog, write_catalog
-from tracklab.sources.tables import TRACK_ROWS, table_path
+from tracklab.sources.tables import CLUSTER_DESCRIPTIONS, TRACK_ROWS, read_table, table_path
 
 log = logging.getLogger("tracklab")
 COMPLETE = "_COMPLETE"
@@ -192,8 +196,6 @@ def train_from_batches(spark: SparkSession, batches_path: str, out: str) -> Trai
     The folders are read with the fixed track schema (never inferred),
     quoted fields may span lines, and every batch number is included.
     """
-    from tracklab.operators.tracks import type_tracks
-    from tracklab.sources.csv_files import read_batches
     rows = read_batches(spark, batches_path)
     return train(spark, type_tracks(rows), out, source=rows)
 
@@ -307,7 +309,6 @@ def score_catalog_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_catalog_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audio cluster and its description for every catalog row."""
-    from tracklab.sources.tables import CLUSTER_DESCRIPTIONS, read_table
     m = models_for(spark, tables_dir)
     scored = M.assign_clusters(m.clusterer, m.catalog())
     described = M.describe_clusters(scored, read_table(spark, tables_dir, CLUSTER_DESCRIPTIONS))
@@ -396,7 +397,6 @@ def batch_means(typed_batches: DataFrame) -> DataFrame:
     One grouped aggregation over all batches; a batch without any usable
     value (or with an infinite one) for a feature is an error naming both.
     """
-    from tracklab.functions.parsing import is_missing
     clean = clean_popularity(typed_batches)
     aggs = [F.count(F.lit(1)).alias("n_clean")]
     for c in C.FEATURES:
@@ -434,7 +434,6 @@ def train_per_batch(spark: SparkSession, typed_batches: DataFrame, out: str) ->
 
 def train_models_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Models trained separately on each ingested batch; the fill means used."""
-    from tracklab.plans.topic import batch_rows_typed
     typed = batch_rows_typed(spark, tables_dir)
     path = run_dir(spark, "per-batch-models")
     typed.write.parquet(f"{path}/batches")
@@ -467,7 +466,6 @@ def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     Checks that the descriptions fit: the energetic cluster should be loud
     and fast, the calm one acoustic.
     """
-    from tracklab.sources.tables import CLUSTER_DESCRIPTIONS, read_table
     m = models_for(spark, tables_dir)
     assigned = M.assign_clusters(m.clusterer, m.prepared())
     means = assigned.groupBy("cluster_id").agg(
