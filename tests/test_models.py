@@ -170,3 +170,14 @@ def test_catalog_genre_scores_beat_majority(spark, folder, models):
     assert hits / n > top / n
     labels = set(models.labels) | {"unknown_genre_label"}
     assert {r[0] for r in scored.select("predicted_genre").distinct().collect()} <= labels
+
+
+def test_genre_confusion_agrees_with_holdout(spark, folder):
+    conf = training.genre_confusion(spark, folder).collect()
+    hold = training.genre_holdout_accuracy(spark, folder).first()
+    assert sum(r["n_test"] for r in conf) == hold["n_test"]
+    hits = sum(r["accuracy"] * r["n_test"] for r in conf)
+    assert hits / hold["n_test"] == pytest.approx(hold["accuracy"])
+    for r in conf:
+        assert r["top_confusion"] != r["genre"]
+        assert (r["top_confusion"] is None) == (r["accuracy"] == 1.0)

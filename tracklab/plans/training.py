@@ -326,10 +326,11 @@ def recommender_training_error(spark: SparkSession, tables_dir: str) -> DataFram
     return err
 
 
-def genre_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out accuracy of the genre forest against the majority-genre guess.
+def holdout_predictions(spark: SparkSession, tables_dir: str):
+    """(training row count, predictions for held-out tracks with a genre).
 
-    Tracks with id mod 5 = 0 are held out; labels are indexed on the rest.
+    Tracks with id mod 5 = 0 are held out; labels are indexed and the forest
+    fitted on the rest, with the training settings.
     """
     m = models_for(spark, tables_dir)
     prepared = m.prepared()
@@ -342,6 +343,12 @@ def genre_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     finally:
         train_rows.unpersist()
     test = M.predict_genres(model, prepared.where(test_flag & F.col("genre").isNotNull()), labels)
+    return n_train, test
+
+
+def genre_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the genre forest against the majority-genre guess."""
+    n_train, test = holdout_predictions(spark, tables_dir)
     per_genre = test.groupBy("genre").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("predicted_genre") == F.col("genre")).alias("hits"))
@@ -353,6 +360,25 @@ def genre_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("n_top") / F.col("n_test")).alias("baseline_accuracy")))
 
 
+def genre_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per true genre on held-out tracks: share predicted right and the most common mistake.
+
+    One row per genre: n_test, accuracy, and the wrong label predicted most
+    often with its count (ties go to the smaller label; NULL when none).
+    """
+    _, test = holdout_predictions(spark, tables_dir)
+    pairs = test.groupBy("genre", "predicted_genre").agg(F.count(F.lit(1)).alias("n"))
+    wrong = F.when(F.col("predicted_genre") != F.col("genre"),
+                   F.struct((-F.col("n")).alias("neg_n"), F.col("predicted_genre").alias("label")))
+    per = pairs.groupBy("genre").agg(
+        F.sum("n").alias("n_test"),
+        F.sum(F.when(F.col("predicted_genre") == F.col("genre"), F.col("n")).otherwise(0)).alias("n_hit"),
+        F.min(wrong).alias("__worst"))
+    return per.select("genre", "n_test", (F.col("n_hit") / F.col("n_test")).alias("accuracy"),
+                      F.col("__worst.label").alias("top_confusion"),
+                      (-F.col("__worst.neg_n")).alias("top_confusion_tracks"))
+
+
 def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fresh and reloaded models must score every input identically.
 
