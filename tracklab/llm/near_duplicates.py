@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklab.llm.components import connected_components
-from tracklab.llm.text import MIX, documents, mix, slices, split_words, whole_shingles
+from tracklab.llm.text import MIX, binary_rows, documents, mix, slices, split_words, whole_shingles
 from tracklab.session import materialize
 
 # Registers per band and bands: at a similarity of 0.8 about 3 in a million pairs share no band.
@@ -92,12 +92,6 @@ def shingle_sets(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[keep], np.bincount(rows[keep], minlength=len(texts))
 
 
-def _binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """Rows of raw bytes, `counts` values each."""
-    ends = np.concatenate([[0], np.cumsum(counts)]) * values.itemsize
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
-
-
 def sketch(docs: DataFrame, k: int) -> DataFrame:
     """(doc_id, n_shingles, set_a, set_b, registers) of each document; a set's hashes tell it apart."""
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +107,7 @@ def sketch(docs: DataFrame, k: int) -> DataFrame:
                 sums[1, full] = np.add.reduceat(mix(grams ^ MIX), starts)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(counts.astype(np.int64)), *map(pa.array, sums.view(np.int64)),
-                 _binary(kept.ravel(), np.full(len(counts), len(FACTORS)))],
+                 binary_rows(kept.ravel(), np.full(len(counts), len(FACTORS)))],
                 ["doc_id", "n_shingles", "set_a", "set_b", "registers"])
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -160,7 +154,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFram
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             grams, counts = shingle_sets(batch["text"], k)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], _binary(grams, counts)], ["doc_id", "grams"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], binary_rows(grams, counts)], ["doc_id", "grams"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

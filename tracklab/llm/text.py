@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tracklab.sources.tables import read_table
 
 SLICE_BYTES = 4_000_000
-BLOCK_BYTES = 1 << 18
+BLOCK = 1 << 18
 MIX = np.uint64(0x9E3779B97F4A7C15)
 STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -26,7 +26,7 @@ PUNCTUATION = np.array([b < 48 or 58 <= b <= 64 or 91 <= b <= 96 or 123 <= b <=
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 _BYTE_VALUES = np.random.default_rng(20240501).integers(1, 2**64, 256, np.uint64, endpoint=False)
-_POWERS = np.cumprod(np.concatenate([[np.uint64(1)], np.full(BLOCK_BYTES, STEP)]))
+_POWERS = np.cumprod(np.concatenate([[np.uint64(1)], np.full(BLOCK, STEP)]))
 
 
 class Words(NamedTuple):
@@ -105,30 +105,31 @@ def split_words(texts: pa.Array, gaps: np.ndarray = WHITE_SPACE, lower: bool = F
     ends[edges - 1] = inside[edges - 1]
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     counts = np.diff(np.searchsorted(begins, offsets))
-    return Words(data, begins, ends, _hash_spans(data, begins, ends), counts)
+    return Words(data, begins, ends, hash_spans(data, begins, ends, _BYTE_VALUES), counts)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each span: a polynomial of its bytes, from running sums over blocks."""
+def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+               table: np.ndarray | None = None) -> np.ndarray:
+    """Hash of each span of 64-bit values (or of bytes, looked up in `table`).
+
+    Starts and ends must rise.  A hash is a polynomial of the span's values,
+    taken from running sums over blocks of the array.
+    """
     out = np.empty(len(starts), np.uint64)
     a = 0
     while a < len(starts):
-        b = max(a + 1, int(np.searchsorted(ends, starts[a] + BLOCK_BYTES - 1)))
-        low, high = starts[a], ends[b - 1]
-        power = powers(high - low + 1)
+        b = max(a + 1, int(np.searchsorted(ends, starts[a] + BLOCK - 1)))
+        low, high = int(starts[a]), int(ends[b - 1])
+        block, power = values[low:high], powers(high - low + 1)
         sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data[low:high]] * power[:high - low], out=sums[1:])
-        # Shift every span to the same power, that of the block's end.
+        np.cumsum((block if table is None else table[block]) * power[:-1], out=sums[1:])
+        # Bring every span to the same power, that of its own start.
         out[a:b] = (sums[ends[a:b] - low] - sums[starts[a:b] - low]) * power[high - starts[a:b]]
-        out[a:b] *= _inverse_power(int(high - low))
+        out[a:b] *= np.uint64(pow(int(STEP), low - high, 1 << 64))
         a = b
     return mix(out)
 
 
-def _inverse_power(n: int) -> np.uint64:
-    return np.uint64(pow(int(STEP), -n, 1 << 64))
-
-
 def shingles(hashes: np.ndarray, k: int) -> np.ndarray:
     """Hash of every k consecutive values, by the place of the first; k - 1 fewer than values."""
     n = max(0, len(hashes) - k + 1)
@@ -144,3 +145,9 @@ def whole_shingles(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
     left = np.repeat(words.counts, words.counts) - words.places
     at = np.flatnonzero(left[:len(grams)] >= k)
     return at, grams[at]
+
+
+def binary_rows(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Rows of raw bytes, `counts` values each."""
+    ends = np.concatenate([[0], np.cumsum(counts)]) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
