@@ -109,17 +109,29 @@ def fit_rules(sample: DataFrame, label: str = "quality") -> RuleModel:
     return RuleModel(float(model.intercept), {r: float(w) for r, w in zip(rules, model.coefficients) if w})
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, keep: list[str], sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """`keep` (doc_id among them), held_out and score (0 to 1, higher: label 1 likelier) of every text.
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> RuleModel:
+    """The rule ensemble for `docs`, learnt from at most `sample_rows` rows of `labels`.
 
-    `labels` has doc_id and quality (0 or 1).  Documents whose crc32 of the
-    doc_id as text is divisible by 5 are held out: the fit never sees their labels.
+    `labels` has doc_id and quality (0 or 1).  Held-out documents teach nothing.
     """
-    stats = materialize(text_statistics(docs, keep), "text-statistics")
     learn = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").where(~held_out()) \
         .select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
-    model = fit_rules(stats.select("doc_id", *STATISTICS).join(learn, "doc_id"))
-    return stats.select(*keep, held_out().alias("held_out"), model.column().alias("score"))
+    # The sample's size is bounded, so the texts need no shuffle.
+    known = docs.select("doc_id", "text").join(F.broadcast(learn), "doc_id")
+    return fit_rules(text_statistics(known, ["quality"]))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, held_out and score (0 to 1, higher: label 1 likelier) of every text; see `fit_quality`."""
+    stats = text_statistics(docs, ["doc_id"])
+    return stats.select("doc_id", held_out().alias("held_out"), fit_quality(docs, labels).column().alias("score"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, least: float = GOOD) -> DataFrame:
+    """The rows of `docs` whose quality score is `least` or more."""
+    stats = text_statistics(docs.select(F.struct("*").alias("row"), "text", F.monotonically_increasing_id().alias("nth")), ["row", "nth"])
+    # A row number in the condition keeps the filter above the statistics, which it would else repeat for every rule.
+    return stats.where((fit_quality(docs, labels).column() >= least) & (F.col("nth") >= 0)).select("row.*")
 
 
 def held_out() -> Column:
@@ -128,5 +140,5 @@ def held_out() -> Column:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labels that aren't held out."""
-    scored = score_quality(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"), ["doc_id"])
+    scored = score_quality(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))

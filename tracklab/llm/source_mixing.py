@@ -17,7 +17,7 @@ from tracklab.session import materialize
 PARTS = ("source", "lang", "topic")
 # Shares are the tokens' shares to this power: below 1, small sources gain.
 POWER = 0.7
-KEPT_SHARE = 0.5
+KEPT_SHARE = 0.8
 PASSES, TOLERANCE = 12, 0.001
 RATES = 200
 
