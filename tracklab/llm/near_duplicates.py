@@ -8,9 +8,10 @@ give the likeliest similarity, and pairs that may be similar enough are
 confirmed on their full sets.
 
 Groups of copies never expand into all their pairs.  Equal sets collapse to one
-document first.  Then every candidate is compared with the smallest document of
-its bucket only, and what remains are pairs between components that are still
-apart.  The components of the confirmed links are those of all links.
+document first.  Then candidates are compared with one leader of their bucket
+only, with LEADERS in turn while many pairs are not connected yet, and at last in
+full.  Pairs within a component can't change the
+result, so the components of the confirmed links are those of all links.
 """
 
 from collections.abc import Iterator
@@ -31,6 +32,8 @@ TOP = 65_534
 RATE = 20.0
 # Pairs below this likeliest similarity can't reach 0.8: it lies over five standard errors away.
 HOPEFUL = 0.6
+# Leaders that a bucket's documents meet before the pairs that are left.
+LEADERS = 1
 FACTORS = mix(np.arange(1, BAND * BANDS + 1, dtype=np.uint64) * MIX) | np.uint64(1)
 SIMILARITIES = np.linspace(0, 1, 201)
 
@@ -173,6 +176,36 @@ def confirm(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFram
     return pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(compare, "a long, b long")
 
 
+def apart(parts: DataFrame) -> DataFrame:
+    """Rows (bucket, doc_id, n_shingles, component) of the buckets with several components."""
+    several = parts.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return parts.join(several.select("bucket"), "bucket", "left_semi")
+
+
+def pairs_apart(parts: DataFrame) -> int:
+    """How many pairs within buckets lie in different components."""
+    sizes = parts.groupBy("bucket", "component").agg(F.count("*").cast("double").alias("n")).groupBy("bucket") \
+        .agg((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("n"))
+    return (sizes.agg(F.sum("n")).first()[0] or 0) / 2
+
+
+def leader_pairs(parts: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of each bucket's leader, drawn by hash, with the members of other components."""
+    draw = F.xxhash64("bucket", "doc_id", F.lit(turn))
+    leaders = parts.groupBy("bucket").agg(F.min_by("doc_id", draw).alias("leader"), F.min_by("component", draw).alias("led"))
+    return parts.join(leaders, "bucket").where("component != led") \
+        .select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b"))
+
+
+def all_pairs(parts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) within buckets and across components whose sizes allow a link."""
+    other = parts.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "n_shingles")])
+    return parts.join(other, "bucket").where(
+        (F.col("doc_id") < F.col("doc_id_b")) & (F.col("component") != F.col("component_b"))
+        & (100 * F.least("n_shingles", "n_shingles_b") >= percent * F.greatest("n_shingles", "n_shingles_b"))) \
+        .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))
+
+
 def group_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of `percent` or more.
 
@@ -190,28 +223,22 @@ def group_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> Dat
     firsts = members.where("doc_id = first AND n_shingles > 0").select("doc_id")
     sketches = materialize(sketches.join(firsts, "doc_id", "left_semi"), "sketches")
     placed = bands(sketches)
-    shared = placed.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    placed = materialize(placed.join(shared, "bucket"), "buckets")
-
-    tried = placed.where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    links = materialize(confirm(materialize(hopeful(tried, sketches), "pairs"), docs, k, percent), "links")
-    joined = connected_components(links)
-
-    # Buckets that still hold several components: compare across those, not within.
-    parts = placed.select("bucket", "doc_id").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    apart = parts.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low != high").select("bucket")
-    parts = materialize(parts.join(apart, "bucket", "left_semi")
-                        .join(sketches.select("doc_id", "n_shingles"), "doc_id"), "buckets-apart")
-    other = parts.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "n_shingles")])
-    across = parts.join(other, "bucket").where(
-        (F.col("doc_id") < F.col("doc_id_b")) & (F.col("component") != F.col("component_b"))
-        & (100 * F.least("n_shingles", "n_shingles_b") >= percent * F.greatest("n_shingles", "n_shingles_b"))) \
-        .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    more = materialize(confirm(materialize(hopeful(across, sketches), "pairs"), docs, k, percent), "links")
-    if not more.isEmpty():
-        joined = connected_components(links.unionAll(more))
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    parts = materialize(placed.join(shared, "bucket").join(sketches.select("doc_id", "n_shingles"), "doc_id")
+                        .withColumn("component", F.col("doc_id")), "buckets")
+    links = tried = None
+    for turn in range(LEADERS + 1):
+        # While groups are still large, a leader joins most of each; what stays apart is compared in full.
+        last = turn == LEADERS or pairs_apart(parts) <= parts.count()
+        pairs = (all_pairs(parts, percent) if last else leader_pairs(parts, turn)).distinct()
+        pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        found = materialize(confirm(materialize(hopeful(pairs, sketches), "pairs"), docs, k, percent), "links")
+        links, tried = (found, pairs) if links is None else (links.unionAll(found), tried.unionAll(pairs))
+        joined = connected_components(links)
+        if last:
+            break
+        parts = materialize(apart(parts.drop("component").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                                  .withColumn("component", F.coalesce("component", "doc_id"))), "buckets")
     return members.join(joined.withColumnRenamed("node", "first"), "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")) \
         .withColumn("kept", F.col("component_id") == F.col("doc_id"))
