@@ -36,6 +36,8 @@ from tracklab.sources.tables import CLUSTER_DESCRIPTIONS, TRACK_ROWS, read_table
 
 log = logging.getLogger("tracklab")
 COMPLETE = "_COMPLETE"
+# Written in place of the recommender when there were no ratings to fit it on.
+NO_RECOMMENDER = "_NO_RECOMMENDER"
 
 # Model sets already trained or opened in this application, by folder, so
 # scoring jobs reuse models held in memory instead of reading them again.
@@ -116,11 +118,11 @@ def prepare_and_persist(spark: SparkSession, typed: DataFrame, out: str):
     """Clean and impute once; write prepared tracks and ratings as tables."""
     clean = clean_popularity(typed)
     means = feature_means(clean)
-    spread(impute_features(clean, means)).write.parquet(f"{out}/prepared")
+    impute_features(clean, means).write.parquet(f"{out}/prepared")
     save_means(spark, means, f"{out}/means")
-    prepared = spark.read.parquet(f"{out}/prepared")
+    prepared = spread(spark.read.parquet(f"{out}/prepared"), "id")
     rt.synthesize_ratings(prepared).write.parquet(f"{out}/ratings")
-    return prepared, spark.read.parquet(f"{out}/ratings"), means
+    return prepared, spread(spark.read.parquet(f"{out}/ratings"), "item_id_int"), means
 
 
 def row_counts(source: DataFrame, prepared: DataFrame, ratings: DataFrame) -> dict:
@@ -152,7 +154,9 @@ def train(spark: SparkSession, typed: DataFrame, out: str, source: DataFrame = N
 
         def fit_recommender():
             model = M.fit_recommender(ratings)
-            if model is not None:
+            if model is None:
+                write_text(spark, f"{out}/{NO_RECOMMENDER}", "no ratings\n")
+            else:
                 model.write().save(f"{out}/recommender")
             return model
 
@@ -187,6 +191,8 @@ def load(spark: SparkSession, path: str) -> TrainedModels:
     for part in (COMPLETE, "classifier", "clusterer", "labels", "catalog", "means", "ratings"):
         if not path_exists(spark, f"{path}/{part}"):
             raise FileNotFoundError(f"trained models at {path} lack {part!r}; run the training job")
+    if not path_exists(spark, f"{path}/recommender") and not path_exists(spark, f"{path}/{NO_RECOMMENDER}"):
+        raise FileNotFoundError(f"trained models at {path} lack 'recommender'; run the training job")
     return TrainedModels(spark, path)
 
 
@@ -243,6 +249,8 @@ def train_track_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_track_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fitted recommender as data: each user's and item's latent factors."""
     als = models_for(spark, tables_dir).recommender
+    if als is None:
+        return spark.createDataFrame([], "side string, id int, features array<float>")
     users = als.userFactors.select(F.lit("user").alias("side"), "id", "features")
     items = als.itemFactors.select(F.lit("item").alias("side"), "id", "features")
     return users.unionByName(items)
@@ -295,9 +303,16 @@ def kmeans_cost_by_k(spark: SparkSession, tables_dir: str, ks=range(2, 9)) -> Da
     return spark.createDataFrame(rows, "k INT, cost DOUBLE, iterations INT")
 
 
+def top_of(models: TrainedModels, n: int = C.TOP_N) -> DataFrame:
+    """Each trained user's best items; no rows where there were no ratings."""
+    if models.recommender is None:
+        return models.spark.createDataFrame([], "user_id int, rank int, item_id_int int, score float")
+    return M.top_items(models.recommender, n=n)
+
+
 def top_items_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten best items of every trained user, in one blocked pass over all users."""
-    return M.top_items(models_for(spark, tables_dir).recommender)
+    return top_of(models_for(spark, tables_dir))
 
 
 def score_catalog_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,10 +330,17 @@ def cluster_catalog_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return described.select("track_id", "cluster_id", "description")
 
 
+def predicted(recommender, ratings: DataFrame) -> DataFrame:
+    """Ratings with the recommender's prediction, null where there is no recommender."""
+    if recommender is None:
+        return ratings.withColumn("prediction", F.lit(None).cast("float"))
+    return recommender.transform(ratings)
+
+
 def recommender_training_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training RMSE of the recommender against the ratings' deviation."""
     m = models_for(spark, tables_dir)
-    pred = m.recommender.transform(m.ratings())
+    pred = predicted(m.recommender, m.ratings())
     err = pred.agg(F.count(F.lit(1)).alias("n_ratings"),
                    F.stddev_samp("rating").alias("rating_sd"),
                    F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2)).alias("rmse"),
@@ -398,8 +420,8 @@ def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     clusters = M.assign_clusters(fresh.clusterer, catalog, out="c_fresh")
     clusters = M.assign_clusters(loaded.clusterer, clusters, out="c_loaded")
     ratings = fresh.ratings()
-    scored = fresh.recommender.transform(ratings).withColumnRenamed("prediction", "s_fresh")
-    scored = loaded.recommender.transform(scored).withColumnRenamed("prediction", "s_loaded")
+    scored = predicted(fresh.recommender, ratings).withColumnRenamed("prediction", "s_fresh")
+    scored = predicted(loaded.recommender, scored).withColumnRenamed("prediction", "s_loaded")
 
     def same(a, b):
         return F.coalesce(a == b, a.isNull() & b.isNull())
@@ -429,7 +451,10 @@ def batch_means(typed_batches: DataFrame) -> DataFrame:
         usable = F.when(~is_missing(c), F.col(c))
         aggs += [F.avg(usable).alias(f"{c}__mean"), F.count(usable).alias(f"{c}__n"),
                  F.count_if(F.abs(usable) == F.lit(float("inf"))).alias(f"{c}__inf")]
-    per = clean.groupBy("batch_no").agg(*aggs)
+    # A batch without any clean row must show up too, with nothing usable.
+    counts = ["n_clean", *[f"{c}__{n}" for c in C.FEATURES for n in ("n", "inf")]]
+    per = typed_batches.select("batch_no").distinct() \
+        .join(clean.groupBy("batch_no").agg(*aggs), "batch_no", "left").fillna(0, counts)
     rows = [F.struct(F.lit(c).alias("feature"), F.col(f"{c}__mean").alias("mean"),
                      F.col(f"{c}__n").alias("n_usable"), F.col(f"{c}__inf").alias("n_inf"))
             for c in C.FEATURES]
@@ -474,7 +499,7 @@ def recommendation_coverage(spark: SparkSession, tables_dir: str, n: int = C.TOP
     by the single most recommended item (a sign of popularity collapse).
     """
     m = models_for(spark, tables_dir)
-    top = M.top_items(m.recommender, n=n)
+    top = top_of(m, n)
     per_item = top.groupBy("item_id_int").agg(F.count(F.lit(1)).alias("slots"))
     items = m.ratings().select("item_id_int").distinct()
     n_users = m.ratings().select("user_id").distinct().count()

@@ -17,6 +17,9 @@ log = logging.getLogger("tracklab")
 # Largest row count a side may have to be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Partitions of the rows that models are fitted on.
+FIT_PARTITIONS = 32
+
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for job outputs: the session's `spark.checkpoint.dir`.
@@ -51,17 +54,13 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/tracklab/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """At least as many partitions as the session's default parallelism.
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """FIT_PARTITIONS partitions by `key`, each sorted by it.
 
-    Iterative fits pass over their input many times; an input read from a
-    few large files would otherwise keep most cores idle.  Inputs that are
-    already split finely are left as they are.
+    Tree fits draw their samples per partition, so the same rows must lie in the
+    same partitions for a model not to depend on cores or file sizes.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    return df.repartition(FIT_PARTITIONS, key).sortWithinPartitions(key)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -84,6 +83,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def has_files(spark: SparkSession, path: str, ending: str = ".parquet") -> bool:
+    """Whether any file below `path` has this ending; stops at the first one."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(ending):
+            return True
+    return False
+
+
 def _version_numbers(spark: SparkSession, base: str) -> list:
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(base)
@@ -126,11 +138,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file written by write_text."""
-    return "\n".join(r.value for r in spark.read.text(path).collect())
-
-
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join, broadcasting `small` only when its row count is proven small.
