@@ -197,13 +197,39 @@ def leader_pairs(parts: DataFrame, turn: int) -> DataFrame:
         .select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b"))
 
 
-def all_pairs(parts: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) within buckets and across components whose sizes allow a link."""
-    other = parts.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "n_shingles")])
-    return parts.join(other, "bucket").where(
-        (F.col("doc_id") < F.col("doc_id_b")) & (F.col("component") != F.col("component_b"))
-        & (100 * F.least("n_shingles", "n_shingles_b") >= percent * F.greatest("n_shingles", "n_shingles_b"))) \
-        .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))
+def rare_shingles(docs: DataFrame, k: int) -> DataFrame:
+    """(a, b) for each shingle that stands in one (a = b) or two of `docs`."""
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            grams, counts = shingle_sets(batch["text"], k)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch["doc_id"].to_numpy(), counts)), pa.array(grams.view(np.int64))],
+                                             ["doc_id", "gram"])
+
+    return docs.select("doc_id", "text").mapInArrow(explode, "doc_id long, gram long") \
+        .groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).where("n <= 2").select("a", "b")
+
+
+def all_pairs(parts: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) across components that may be links: of all within a bucket, none that is one is left out.
+
+    Two documents that share a shingle which stands nowhere else are a pair.  For
+    any others, the shingles in `rare` count in the union only, and the
+    intersection lies within the smaller rest.  A pair comes from its first bucket.
+    """
+    n_rare = rare.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n_rare"))
+    nodes = materialize(parts.groupBy("doc_id", "component", "n_shingles").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
+                        .join(n_rare, "doc_id", "left").fillna(0, ["n_rare"])
+                        .select("doc_id", "component", "n_shingles", "buckets", "n_rare", (F.col("n_shingles") - F.col("n_rare")).alias("n_rest")), "bucket-members")
+    of = lambda x, *more: nodes.select(F.col("doc_id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("component", *more)])
+    sharing = rare.where("a < b").distinct().join(of("a", "n_shingles"), "a").join(of("b", "n_shingles"), "b") \
+        .where((F.col("component_a") != F.col("component_b"))
+               & (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")))
+    placed = lambda x: of(x, "n_rare", "n_rest", "buckets").withColumn("bucket", F.explode(f"buckets_{x}"))
+    within = placed("a").join(placed("b"), "bucket").where(
+        (F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
+        & (100 * F.least("n_rest_a", "n_rest_b") >= percent * (F.greatest("n_rest_a", "n_rest_b") + F.col("n_rare_a") + F.col("n_rare_b")))
+        & (F.col("bucket") == F.array_min(F.array_intersect("buckets_a", "buckets_b"))))
+    return within.select("a", "b").unionAll(sharing.select("a", "b"))
 
 
 def group_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
@@ -230,7 +256,11 @@ def group_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> Dat
     for turn in range(LEADERS + 1):
         # While groups are still large, a leader joins most of each; what stays apart is compared in full.
         last = turn == LEADERS or pairs_apart(parts) <= parts.count()
-        pairs = (all_pairs(parts, percent) if last else leader_pairs(parts, turn)).distinct()
+        if last:
+            left = docs.join(parts.select("doc_id").distinct(), "doc_id", "left_semi")
+            pairs = all_pairs(parts, materialize(rare_shingles(left, k), "rare-shingles"), percent).distinct()
+        else:
+            pairs = leader_pairs(parts, turn).distinct()
         pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         found = materialize(confirm(materialize(hopeful(pairs, sketches), "pairs"), docs, k, percent), "links")
         links, tried = (found, pairs) if links is None else (links.unionAll(found), tried.unionAll(pairs))
