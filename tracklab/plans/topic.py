@@ -59,19 +59,22 @@ def assign_track_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batched(spark, tables_dir, keep=()).select("partition", "offset", "ordinal", "batch_no")
 
 
+def ingest_topic(spark: SparkSession, tables_dir: str) -> ing.IngestLayout:
+    """Stream the whole topic into numbered batches under a new folder."""
+    stream = topic.read_topic(spark, path=table_path(tables_dir, TRACK_MESSAGES))
+    return ing.ingest(spark, stream, run_dir(spark, "ingest"))
+
+
 def ingest_track_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic into three numbered CSV batches; return the batched rows."""
-    stream = topic.read_topic(spark, path=table_path(tables_dir, TRACK_MESSAGES))
-    layout = ing.ingest(spark, stream, run_dir(spark, "ingest"))
+    layout = ingest_topic(spark, tables_dir)
     return ing.batched_rows(spark, layout).select(
         "batch_no", "partition", "offset", *SOURCE_COLUMNS)
 
 
 def ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final totals of a streaming ingest run over the whole topic."""
-    stream = topic.read_topic(spark, path=table_path(tables_dir, TRACK_MESSAGES))
-    layout = ing.ingest(spark, stream, run_dir(spark, "ingest"))
-    return ing.totals(spark, layout)
+    return ing.totals(spark, ingest_topic(spark, tables_dir))
 
 
 def resume_track_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,3 +182,18 @@ def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_messages"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"))
+
+
+def reconcile_topic_with_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that the source and the accepted messages don't hold equally often.
+
+    A lost record has fewer messages than source rows, a re-sent one more, and an
+    altered one counts as lost and as a record that the source lacks.
+    """
+    sent = read_table(spark, tables_dir, TRACK_ROWS).select(
+        encode_record(SOURCE_COLUMNS).alias("value"), F.lit(1).alias("source"), F.lit(0).alias("message"))
+    got = msg.accepted(messages(spark, tables_dir), keep=("value",)).select(
+        F.col("value").cast("string").alias("value"), F.lit(0).alias("source"), F.lit(1).alias("message"))
+    return (sent.unionAll(got).groupBy("value")
+            .agg(F.sum("source").alias("n_source"), F.sum("message").alias("n_messages"))
+            .where("n_source != n_messages"))

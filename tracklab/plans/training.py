@@ -27,12 +27,13 @@ from tracklab.operators.tracks import clean_popularity, feature_means, impute_fe
 from tracklab.operators.tracks import type_tracks
 from tracklab.functions.parsing import is_missing
 from tracklab.sources.csv_files import read_batches
-from tracklab.plans.topic import batch_rows_typed
+from tracklab.plans.topic import batch_rows_typed, ingest_topic
 from tracklab.plans.tracks import load_means, save_means, typed_tracks
 from tracklab.session import (ensure_checkpoint_dir, latest_version, next_version, path_exists, run_dir,
                               spread, work_dir, write_text)
 from tracklab.sources.catalog import read_catalog, write_catalog
 from tracklab.sources.tables import CLUSTER_DESCRIPTIONS, TRACK_ROWS, read_table, table_path
+from tracklab.streaming.ingest import latest_outputs
 
 log = logging.getLogger("tracklab")
 COMPLETE = "_COMPLETE"
@@ -246,6 +247,12 @@ def train_track_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train(spark, typed_tracks(spark, tables_dir), path).catalog()
 
 
+def train_ingested_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the topic, then train on the batch files of the newest finished run; return the catalog."""
+    root = ingest_topic(spark, tables_dir).root
+    return train_from_batches(spark, latest_outputs(spark, root).batches, run_dir(spark, "ingested-models")).catalog()
+
+
 def fit_track_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fitted recommender as data: each user's and item's latent factors."""
     als = models_for(spark, tables_dir).recommender

@@ -7,6 +7,7 @@ TRACK_MESSAGES = "track_messages"
 CONSUMER_COMMITS = "consumer_commits"
 API_REQUESTS = "api_requests"
 CLUSTER_DESCRIPTIONS = "cluster_descriptions"
+LISTENING_EVENTS = "listening_events"
 
 
 def table_path(tables_dir: str, name: str) -> str:
