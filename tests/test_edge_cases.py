@@ -48,7 +48,7 @@ def test_a_lost_recommender_is_an_error_and_a_skipped_one_is_not(spark, tmp_path
         training.load(spark, str(tmp_path))
     (tmp_path / training.NO_RECOMMENDER).mkdir()
     models = training.load(spark, str(tmp_path))
-    assert models.recommender is None and training.top_of(models).count() == 0
+    assert models.recommender is None and models.top_items().count() == 0
 
 
 def test_a_batch_without_clean_rows_is_named(spark, tmp_path):

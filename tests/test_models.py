@@ -151,7 +151,7 @@ def test_no_ratings_skips_the_recommender(spark):
     assert reopened.recommender is None and reopened.labels == ["jazz", "rock"]
     reqs = spark.createDataFrame([(1, "/recommend", '{"liked_songs": ["t1"]}')],
                                  "request_id LONG, endpoint STRING, body STRING")
-    out = sc.recommendation_answers(reopened.recommender, reopened.catalog(), ops.validate_liked(reqs)).collect()
+    out = sc.recommendation_answers(reopened.recommendations(), ops.validate_liked(reqs)).collect()
     assert [(r["request_id"], r["status"]) for r in out] == [(1, "no_recommendations")]
 
 

@@ -56,11 +56,6 @@ def top_items(model: ALSModel, users: DataFrame = None, n: int = C.TOP_N) -> Dat
         F.col("r.item_id_int").alias("item_id_int"), F.col("r.rating").cast("float").alias("score"))
 
 
-def trained_users(model: ALSModel) -> DataFrame:
-    """User ids the recommender has factors for."""
-    return model.userFactors.select(F.col("id").alias("user_id"))
-
-
 # ----------------------------------------------------------------- classifier
 
 def label_indexer(labels: list) -> StringIndexerModel:

@@ -2,8 +2,7 @@
 
 One plan scores all requests of a table (or micro-batch) together: feature
 requests go through the saved pipelines in one pass; liked-song requests
-are reduced to their distinct pseudo-users, which the recommender scores
-block by block, and the results are joined back to every request.
+are looked up in a table of every trained user's recommendations.
 """
 
 from pyspark.sql import DataFrame
@@ -54,42 +53,34 @@ def known_user_status(seeded: DataFrame, users: DataFrame) -> DataFrame:
                               .otherwise(F.col("status"))).drop("__trained")
 
 
-def recommendation_answers(recommender, catalog: DataFrame, validated: DataFrame,
-                           n: int = C.TOP_N) -> DataFrame:
+def recommendation_table(top: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Best items (user_id, rank, item_id_int, score) with their distinct catalog details.
+
+    Only catalog rows of recommended items are de-duplicated, not the catalog.
+    """
+    wanted = (join_small(catalog, top.select("item_id_int").distinct(), "item_id_int", "left_semi")
+              .select("item_id_int", "track_id", "track_name", "artist_name", "genre").distinct())
+    return join_small(top, wanted, "item_id_int", max_rows=RECS_BROADCAST_ROWS)
+
+
+def recommendation_answers(recommendations: DataFrame, validated: DataFrame) -> DataFrame:
     """Rows (request_id, status, rank, score, track_id, track_name, artist_name, genre).
 
-    Every request gets its status; 'ok' requests get one row per rank and
-    distinct catalog details of the recommended item.  Statuses and seed
-    users are written once, so the request bodies are parsed once however
-    many branches read them.
+    `recommendations` is a `recommendation_table` of all trained users; answers
+    are looked up there.  Every request gets its status; 'ok' requests get one
+    row per rank and distinct catalog details of the recommended item.  Statuses
+    and seed users are written once, so the request bodies are parsed once
+    however many branches read them.
     """
     ok_rows = F.col("status") == F.lit(C.OK)
     seeds = ops.seed_users(validated).select("request_id", "user_id")
     base = validated.select("request_id", "status").join(seeds, "request_id", "left")
-    if recommender is None:
-        base = base.withColumn("status", F.when(ok_rows, F.lit(C.NO_RECOMMENDATIONS)).otherwise(F.col("status")))
-    else:
-        base = known_user_status(base, M.trained_users(recommender))
-    base = materialize(base, "liked-request-status")
-    cols = ["request_id", "status", "rank", "score", "track_id", "track_name", "artist_name", "genre"]
-    empty = [F.lit(None).cast(t).alias(c) for c, t in
-             [("rank", "int"), ("score", "float"), ("track_id", "string"), ("track_name", "string"),
-              ("artist_name", "string"), ("genre", "string")]]
-    not_ok = base.where(~ok_rows).select("request_id", "status", *empty)
-    if recommender is None:
-        return not_ok
-
+    base = materialize(known_user_status(base, recommendations.where("rank = 1")), "liked-request-status")
     ok = base.where(ok_rows)
-    recs = materialize(M.top_items(recommender, ok.select("user_id").distinct(), n), "recommendations")
-    # Only catalog rows of recommended items are de-duplicated, not the catalog.
-    rec_items = recs.select("item_id_int").distinct()
-    wanted = (join_small(catalog, rec_items, "item_id_int", "left_semi")
-              .select("item_id_int", "track_id", "track_name", "artist_name", "genre").distinct())
-    rec_details = materialize(join_small(recs, wanted, "item_id_int", max_rows=RECS_BROADCAST_ROWS),
-                              "recommendation-details")
-    answered = join_small(ok.select("request_id", "status", "user_id"), rec_details, "user_id",
-                          max_rows=RECS_BROADCAST_ROWS)
-    return answered.select(*cols).unionByName(not_ok.select(*cols))
+    details = join_small(recommendations, ok.select("user_id").distinct(), "user_id", "left_semi")
+    answered = join_small(ok, details, "user_id", max_rows=RECS_BROADCAST_ROWS).select(
+        "request_id", "status", "rank", "score", "track_id", "track_name", "artist_name", "genre")
+    return answered.unionByName(base.where(~ok_rows).select("request_id", "status"), allowMissingColumns=True)
 
 
 def _null(name: str, dtype: str) -> F.Column:
@@ -122,7 +113,7 @@ def answers(models, requests: DataFrame, descriptions: DataFrame) -> DataFrame:
     cluster = cluster_answers(models.clusterer, feats.where(F.col("endpoint") == F.lit(C.CLUSTER_SONG)),
                               descriptions)
     liked = ops.validate_liked(reqs.where(F.col("endpoint") == F.lit(C.RECOMMEND)))
-    rec_rows = recommendation_answers(models.recommender, models.catalog(), liked)
+    rec_rows = recommendation_answers(models.recommendations(), liked)
     item = F.struct("track_id", "track_name", "artist_name", "genre", "rank", "score")
     recs = rec_rows.groupBy("request_id").agg(
         F.first("status").alias("status"),

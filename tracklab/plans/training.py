@@ -23,6 +23,7 @@ from tracklab.operators import catalog as cat
 from tracklab.operators import features as feat
 from tracklab.operators import models as M
 from tracklab.operators import ratings as rt
+from tracklab.operators import scoring as sc
 from tracklab.operators.tracks import clean_popularity, feature_means, impute_features
 from tracklab.operators.tracks import type_tracks
 from tracklab.functions.parsing import is_missing
@@ -108,6 +109,27 @@ class TrainedModels:
     def catalog(self) -> DataFrame:
         return read_catalog(self.spark, f"{self.path}/catalog")
 
+    def _kept(self, name: str, build) -> DataFrame:
+        """The table `name` beside the models, written by `build` on first use."""
+        def opened():
+            base = f"{self.path}/{name}"
+            path = latest_version(self.spark, base, "_SUCCESS")
+            if path is None:
+                path = next_version(self.spark, base)
+                build().write.parquet(path)
+            return self.spark.read.parquet(path)
+
+        return self._get(name, opened)
+
+    def top_items(self) -> DataFrame:
+        """Best items of every trained user, scored once per model set; no rows without ratings."""
+        return self._kept("top-items", lambda: M.top_items(self.recommender) if self.recommender is not None else
+                          self.spark.createDataFrame([], "user_id int, rank int, item_id_int int, score float"))
+
+    def recommendations(self) -> DataFrame:
+        """`top_items` with catalog details, as requests are answered from."""
+        return self._kept("recommendations", lambda: sc.recommendation_table(self.top_items(), self.catalog()))
+
     def ratings(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/ratings")
 
@@ -310,16 +332,9 @@ def kmeans_cost_by_k(spark: SparkSession, tables_dir: str, ks=range(2, 9)) -> Da
     return spark.createDataFrame(rows, "k INT, cost DOUBLE, iterations INT")
 
 
-def top_of(models: TrainedModels, n: int = C.TOP_N) -> DataFrame:
-    """Each trained user's best items; no rows where there were no ratings."""
-    if models.recommender is None:
-        return models.spark.createDataFrame([], "user_id int, rank int, item_id_int int, score float")
-    return M.top_items(models.recommender, n=n)
-
-
 def top_items_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten best items of every trained user, in one blocked pass over all users."""
-    return top_of(models_for(spark, tables_dir))
+    return models_for(spark, tables_dir).top_items()
 
 
 def score_catalog_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -498,15 +513,15 @@ def train_models_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_per_batch(spark, spark.read.parquet(f"{path}/batches"), path)
 
 
-def recommendation_coverage(spark: SparkSession, tables_dir: str, n: int = C.TOP_N) -> DataFrame:
-    """How widely the recommender spreads its top-n lists over the items.
+def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How widely the recommender spreads its top-ten lists over the items.
 
     One row: trained users and items, distinct items appearing in any user's
-    top n, their share of all items, and the share of all top-n slots taken
+    top ten, their share of all items, and the share of all those slots taken
     by the single most recommended item (a sign of popularity collapse).
     """
     m = models_for(spark, tables_dir)
-    top = top_of(m, n)
+    top = m.top_items()
     per_item = top.groupBy("item_id_int").agg(F.count(F.lit(1)).alias("slots"))
     items = m.ratings().select("item_id_int").distinct()
     n_users = m.ratings().select("user_id").distinct().count()
