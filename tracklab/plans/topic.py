@@ -86,9 +86,9 @@ def resume_track_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     commits = read_table(spark, tables_dir, CONSUMER_COMMITS)
     resume = th.resume_offsets(commits, RESUME_GROUP)
-    before = (join_small(msg.accepted(messages(spark, tables_dir)), resume, "partition", "left")
-              .where(F.col("offset") < F.coalesce("resume_offset", F.lit(0))))
-    start = before.count()
+    before = (join_small(messages(spark, tables_dir), resume, "partition")
+              .where(F.col("offset") < F.col("resume_offset")))
+    start = msg.accepted(before).count()
     stream = topic.read_topic(spark, path=table_path(tables_dir, TRACK_MESSAGES))
     layout = ing.ingest(spark, stream, run_dir(spark, "resumed-ingest"), resume=resume, start=start)
     return ing.batched_rows(spark, layout).select("batch_no", "partition", "offset")

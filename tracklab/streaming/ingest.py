@@ -84,12 +84,12 @@ def stage_messages(stream: DataFrame, layout: IngestLayout, resume: DataFrame =
     `resume` (partition, resume_offset) skips messages below a group's
     committed offsets, as a consumer resuming from its commits does.
     """
-    judged = with_verdict(stream)
     if resume is not None:
-        judged = (judged.join(F.broadcast(resume), "partition", "left")
+        # One row per topic partition.
+        stream = (stream.join(F.broadcast(resume), "partition", "left")
                   .where(F.col("offset") >= F.coalesce("resume_offset", F.lit(0)))
                   .drop("resume_offset"))
-    judged = observed_counts(judged.select("partition", "offset", "timestamp", "valid",
+    judged = observed_counts(with_verdict(stream).select("partition", "offset", "timestamp", "valid",
                                            "reason", "value"))
 
     def write_epoch(df: DataFrame, epoch_id: int) -> None:
