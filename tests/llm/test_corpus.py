@@ -101,6 +101,25 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert group_near_duplicates(empty).count() == 0
 
 
+def test_links_among_many_texts_near_the_threshold(spark):
+    # Made-up versions of one text, most of them just below or above a similarity of 0.8 to each other.
+    rng, base = np.random.default_rng(5), prose(10, 200)
+    versions = []
+    for i in range(40):
+        words = list(base)
+        for at in rng.choice(200, 2 + i % 5, replace=False):
+            words[at] = f"new{rng.integers(0, 30)}"
+        versions.append(words)
+    sets = [{tuple(w[a:a + 5]) for a in range(196)} for w in versions]
+    links = [(a, b) for a in range(40) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    group = list(range(40))
+    for _ in group:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    got = by_id(group_near_duplicates(spark.createDataFrame(list(enumerate(map(" ".join, versions))), "doc_id long, text string")))
+    assert 0 < len(links) < 780 and [got[i].component_id for i in range(40)] == group
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
