@@ -9,7 +9,7 @@ from tracklab.llm.near_duplicates import group_near_duplicates
 from tracklab.llm.quality_rules import keep_good
 from tracklab.llm.repeated_lines import remove_repeated_lines
 from tracklab.llm.sentencepiece_codec import MODEL_FILE, encode_texts, model_bytes
-from tracklab.llm.source_mixing import mix_sources
+from tracklab.llm.source_mixing import mixture
 from tracklab.llm.text import documents
 from tracklab.session import materialize
 from tracklab.sources.tables import read_table
@@ -31,8 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample in which large sources, languages and topics weigh less."""
-    return mix_sources(docs).where("kept").select("row.*")
+    """A mixture in which large sources, languages and topics weigh less; documents of small ones may repeat."""
+    return mixture(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

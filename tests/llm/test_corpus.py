@@ -16,7 +16,7 @@ from tracklab.llm.quality_rules import keep_good, score_quality
 from tracklab.llm.repeated_lines import remove_repeated_lines
 from tracklab.llm.repeated_passages import remove_repeats
 from tracklab.llm.sentencepiece_codec import MODEL_FILE, encode_texts, model_bytes
-from tracklab.llm.source_mixing import mix_sources
+from tracklab.llm.source_mixing import mix_sources, mixture
 from tracklab.llm.vector_search import nearest_vectors
 from tracklab.llm.web_archives import archive_payloads, read_archives
 from tracklab.session import run_dir
@@ -194,6 +194,25 @@ def test_mixing_keeps_rows_and_the_share(spark, docs, empty):
     assert mix_sources(empty).count() == 0
 
 
+def test_mixture_reaches_its_target_shares(spark):
+    # Made-up texts, very unevenly spread over sources, languages and topics.
+    at = F.col("id")
+    many = spark.range(20_000).select(
+        at.alias("doc_id"), F.when(at % 50 == 0, "small").when(at % 7 < 2, "middle").otherwise("large").alias("source"),
+        F.when(at % 11 == 0, "de").otherwise("en").alias("lang"),
+        F.when(at % 89 == 0, "see www.example.org for more words").otherwise("just some words of text").alias("text"))
+    rows = mix_sources(many).groupBy("source", "lang", "topic").agg(F.sum("n_tokens"), F.sum(F.col("n_tokens") * F.col("copies"))).collect()
+    size, mixed = sum(r[3] for r in rows), sum(r[4] for r in rows)
+    assert abs(mixed / size - 0.8) < 0.02
+    for part in range(3):
+        total = lambda column, value: sum(r[column] for r in rows if r[part] == value)
+        values = {r[part] for r in rows}
+        powers = {v: (total(3, v) / size) ** 0.7 for v in values}
+        for v in values:
+            assert total(4, v) / mixed == pytest.approx(powers[v] / sum(powers.values()), rel=0.1, abs=0.002)
+    assert mixture(many).columns == many.columns and 5 * mixture(many).count() == mixed
+
+
 def test_quality_learns_made_up_junk(spark, docs, empty):
     # Junk here is made up: words with bars between.
     rows = [(i, (" | " if i % 4 == 0 else " ").join(prose(i, 50)), int(i % 4 != 0)) for i in range(400)]

@@ -2,8 +2,9 @@
 
 Iterative proportional fitting scales the token counts of (source, language,
 topic) cells in turn until each column's totals meet their targets.  The scaled
-count of a cell against its own gives its documents' chance to be kept.  Cells,
-targets and totals stay in Spark tables.
+count of a cell against its own gives how often its documents stand in the
+mixture: those of large cells at most once, those of small cells several times
+where their tokens don't suffice.  Cells, targets and totals stay in Spark tables.
 """
 
 from functools import reduce
@@ -17,9 +18,9 @@ from tracklab.session import materialize
 PARTS = ("source", "lang", "topic")
 # Shares are the tokens' shares to this power: below 1, small sources gain.
 POWER = 0.7
-KEPT_SHARE = 0.8
+# Tokens of the mixture, repeats included, against those of all documents.
+MIXED_SHARE = 0.8
 PASSES, TOLERANCE = 12, 0.001
-RATES = 200
 
 # Words that tell a document's topic; the first topic with a match counts.
 TOPICS = {
@@ -73,34 +74,35 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], passes: int = PASSES,
     return cells
 
 
-def keep_rate(cells: DataFrame, share: float) -> float:
-    """The factor on raked / tokens at which about `share` of all tokens are expected to stay."""
-    ratio = F.col("raked") / F.col("tokens")
-    rates = [10 ** (6 * i / RATES - 3) for i in range(RATES + 1)]
-    sums = cells.where("tokens > 0").agg(*[F.sum(F.col("tokens") * F.least(F.lit(1.0), ratio * r)) for r in rates], F.sum("tokens")).first()
-    return next((r for r, s in zip(rates, sums) if s is not None and s >= share * sums[-1]), rates[-1])
-
-
-def mix_sources(docs: DataFrame, share: float = KEPT_SHARE, power: float = POWER, seed: int = 0) -> DataFrame:
-    """Each document with its chance to be kept, and whether it is.
+def mix_sources(docs: DataFrame, share: float = MIXED_SHARE, power: float = POWER, seed: int = 0) -> DataFrame:
+    """Each document with the number of its copies in a mixture.
 
     Takes doc_id, text, source and lang; tokens are words parted by ASCII white
     space.  Returns row (all columns of `docs`), doc_id, source, lang, topic,
-    n_tokens, chance and kept.  The kept documents' tokens approach shares of
-    each source, language and topic that are its own shares to `power`, and make
-    up about `share` of all.  The draw depends on doc_id and `seed` only.  Texts
-    without words weigh nothing and stay.
+    n_tokens, weight (the expected number of copies), copies (`weight` rounded up
+    or down by a draw), chance (to have a copy at all) and kept (whether it has).
+    The copies' tokens are expected to have shares of each source, language and
+    topic that are its own shares to `power`, scaled to a sum of 1, and to make up
+    `share` of all.  The draw depends on doc_id and `seed` only.  Texts without
+    words weigh nothing and stay once.
     """
     tokens = with_tokens(docs)
     cells = materialize(tokens.groupBy(*PARTS).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"), "cells")
     raked = rake(cells, {part: tempered_targets(cells, part, power) for part in PARTS})
-    rate = keep_rate(raked, share)
-    chances = raked.select(*PARTS, F.least(F.lit(1.0), F.col("raked") / F.col("tokens") * rate).alias("chance"))
+    weights = raked.select(*PARTS, (F.col("raked") / F.col("tokens") * share).alias("weight"))
     draw = (F.xxhash64("doc_id", F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1))) / float(1 << 52)
-    chance = F.when(F.col("n_tokens") == 0, F.lit(1.0)).otherwise(F.coalesce("chance", F.lit(1.0)))
-    return tokens.join(chances, list(PARTS), "left").withColumn("chance", chance).withColumn("kept", draw < F.col("chance"))
+    weight = F.when(F.col("n_tokens") == 0, F.lit(1.0)).otherwise(F.coalesce("weight", F.lit(1.0)))
+    whole = F.floor("weight")
+    return tokens.join(weights, list(PARTS), "left").withColumn("weight", weight) \
+        .withColumn("copies", (whole + (draw < F.col("weight") - whole).cast("int")).cast("int")) \
+        .withColumn("chance", F.least(F.lit(1.0), "weight")).withColumn("kept", F.col("copies") > 0)
+
+
+def mixture(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` as often as they stand in a balanced mixture."""
+    return mix_sources(docs).where("kept").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's chance to be kept in a balanced mixture, and whether it is."""
+    """Every document's number of copies in a balanced mixture."""
     return mix_sources(documents(spark, tables_dir)).drop("row")
