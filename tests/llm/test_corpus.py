@@ -143,6 +143,22 @@ def test_license_places_and_labels(docs, empty):
     assert scan_licenses(empty).count() == 0
 
 
+def test_notices_of_other_licenses_get_no_label(spark):
+    commons = "This work is licensed under a Creative Commons Attribution{} International License."
+    mozilla = "This Source Code Form is subject to the terms of the Mozilla Public License, {}."
+    apache = "Licensed under the {} (the License); you may not use this file except in compliance with the License."
+    want = {
+        commons.format(" 4.0"): "cc-by", commons.format(" 3.0"): "cc-by", commons.format("-NonCommercial 4.0"): "",
+        commons.format("-ShareAlike 4.0"): "", commons.format("-NonCommercial-NoDerivatives 4.0"): "",
+        mozilla.format("v. 2.0"): "mpl-2", mozilla.format("version 2.0"): "mpl-2", mozilla.format("v. 1.1"): "",
+        apache.format("Apache License, Version 2.0"): "apache-2", apache.format("Educational Community License, Version 2.0"): "",
+        "Before it. " + commons.format(" 4.0") + " No commercial use of the name.": "cc-by",
+    }
+    got = by_id(scan_licenses(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")))
+    assert {t: got[i].labels for i, t in enumerate(want)} == want
+    assert all((r.score > 0) == (r.labels != "") for r in got.values())
+
+
 def test_repeated_lines_go_from_the_later_text(docs, empty):
     got = by_id(remove_repeated_lines(docs))
     assert got[12].text == texts()[12]

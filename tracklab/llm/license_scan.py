@@ -1,20 +1,23 @@
-"""License notices in documents, found by diagonal voting.
+"""License notices in documents, found by diagonal voting and verified word by word.
 
-The hash of every three consecutive words is joined with their places in the
-templates.  A hit at word p of a document and word q of a template votes for the
+The hash of every three consecutive words is looked up in the templates.  A hit at word p of a document and word q of a template votes for the
 diagonal p - q, where the template would start.  Words left out or added move
 the rest of a notice to a neighbouring diagonal, so those are merged.  A span
-counts if enough of its template's places voted for it.
+is a candidate if enough of its template's places voted for it.  A notice's words
+are then compared with the template's: it doesn't count if they differ in a word
+that makes it another license.
 """
 
 from collections.abc import Iterator
+from difflib import SequenceMatcher
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklab.llm.text import PUNCTUATION, documents, slices, split_words, whole_shingles
+from tracklab.llm.text import PUNCTUATION, Words, documents, slices, split_words, whole_shingles
 
 GRAM = 3
 # Diagonals of one notice lie at most so far apart, and so much of a template must have voted.
@@ -40,33 +43,102 @@ NOTICES = {
 }
 
 
-def template_grams(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """(gram, template, offset, n_grams, label, is_phrase) of all templates: one row per word at most."""
-    rows = []
-    for i, (label, text, is_phrase) in enumerate([(*t, True) for t in phrases.items()] + [(*t, False) for t in notices.items()]):
-        words = split_words(pa.array([text]), PUNCTUATION, lower=True)
-        at, grams = whole_shingles(words, GRAM)
-        if not len(at):
-            raise ValueError(f"a template needs {GRAM} words or more: {text!r}")
-        rows += [(g, i, p, len(at), label, is_phrase) for p, g in zip(at.tolist(), grams.view(np.int64).tolist())]
-    return spark.createDataFrame(rows, "gram long, template int, offset int, n_grams int, label string, is_phrase boolean")
+# A notice without one of these words of its template, or with one of the others added, is another license.
+NEEDED = set("apache mozilla gnu creative commons attribution free source with without".split())
+FOREIGN = set("non noncommercial commercial nc share alike sharealike sa no noderivatives noderivs derivative derivatives nd not "
+              "lesser library affero academic educational research evaluation personal internal".split())
 
 
-def word_grams(docs: DataFrame) -> DataFrame:
-    """(doc_id, place, gram, n_words) of every text, and a row at place -1 with its number of words."""
+class Templates(NamedTuple):
+    """Phrases and notices, and all their grams in order: hash, template and offset."""
+    labels: np.ndarray
+    is_phrase: np.ndarray
+    words: list[list[str]]
+    n_grams: np.ndarray
+    grams: np.ndarray
+    template: np.ndarray
+    offset: np.ndarray
+
+
+def word_list(words: Words, start: int, end: int) -> list[str]:
+    return [words.data[a:b].tobytes().decode(errors="replace") for a, b in zip(words.starts[start:end], words.ends[start:end])]
+
+
+def read_templates(phrases: dict[str, str], notices: dict[str, str]) -> Templates:
+    texts = [*phrases.values(), *notices.values()]
+    words = split_words(pa.array(texts, pa.string()), PUNCTUATION, lower=True)
+    if len(texts) and words.counts.min() < GRAM:
+        raise ValueError(f"a template needs {GRAM} words or more: {texts[words.counts.argmin()]!r}")
+    at, grams = whole_shingles(words, GRAM)
+    order = np.argsort(grams, kind="stable")
+    return Templates(np.array([*phrases, *notices]), np.arange(len(texts)) < len(phrases),
+                     [word_list(words, a, a + n) for a, n in zip(words.firsts, words.counts)], words.counts - GRAM + 1,
+                     grams[order], words.rows[at][order], words.places[at][order])
+
+
+def same_license(template: list[str], found: list[str], versioned: bool) -> bool:
+    """Whether the words in which a notice differs from its template leave it the same license.
+
+    Words of `found` before the first and after the last common one don't belong
+    to the notice.  Numbers other than 0 matter if `versioned`.
+    """
+    blocks = [b for b in SequenceMatcher(None, template, found, autojunk=False).get_matching_blocks() if b.size]
+    if not blocks:
+        return False
+    kept = {i for b in blocks for i in range(b.a, b.a + b.size)}
+    common = {i for b in blocks for i in range(b.b, b.b + b.size)}
+    missing = {w for i, w in enumerate(template) if i not in kept}
+    added = {found[i] for i in range(min(common), max(common)) if i not in common}
+    number = lambda w: versioned and w.isdecimal() and int(w) > 0
+    return not (missing & NEEDED or added & FOREIGN or any(map(number, missing | added)))
+
+
+def find_spans(words: Words, templates: Templates) -> tuple[np.ndarray, ...]:
+    """Text, template, start and share of every phrase that stands in full and every verified notice."""
+    at, grams = whole_shingles(words, GRAM)
+    first = np.searchsorted(templates.grams, grams)
+    times = np.searchsorted(templates.grams, grams, "right") - first
+    hit = np.flatnonzero(times)
+    at, first, times = at[hit], first[hit], times[hit]
+    entry = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+    at = np.repeat(at, times)
+    text, template, diagonal = words.rows[at], templates.template[entry], words.places[at] - templates.offset[entry]
+    order = np.lexsort((diagonal, template, text))
+    text, template, diagonal = text[order], template[order], diagonal[order]
+    new = np.ones(len(order), bool)
+    slack = np.where(templates.is_phrase[template[1:]], 0, SLACK)
+    new[1:] = (np.diff(text) != 0) | (np.diff(template) != 0) | (np.diff(diagonal) > slack)
+    begin = np.flatnonzero(new)
+    votes = np.diff(np.append(begin, len(order)))
+    last = diagonal[begin + votes - 1]
+    text, template, start = text[begin], template[begin], diagonal[begin]
+    share = np.minimum(1.0, votes / templates.n_grams[template])
+    found = share >= np.where(templates.is_phrase[template], 1.0, COVERED)
+    for i in np.flatnonzero(found & ~templates.is_phrase[template]):
+        own, low = templates.words[template[i]], words.firsts[text[i]]
+        end = min(last[i] + len(own) + SLACK, words.counts[text[i]])
+        # A label that ends in a number names a version.
+        found[i] = same_license(own, word_list(words, low + max(0, start[i]), low + end), templates.labels[template[i]][-1].isdecimal())
+    return text[found], template[found], start[found], share[found]
+
+
+def license_spans(docs: DataFrame, templates: Templates) -> DataFrame:
+    """(doc_id, n_words, label, is_phrase, start, share) of all spans found, and a row without a label for every text."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch["text"], PUNCTUATION, lower=True)
-            at, grams = whole_shingles(words, GRAM)
             n = len(words.counts)
-            rows = np.concatenate([np.arange(n), words.rows[at]])
+            text, template, start, share = find_spans(words, templates)
+            rows = np.concatenate([np.arange(n), text])
+            fill = lambda values, kind: pa.concat_arrays([pa.nulls(n, kind), pa.array(values, kind)])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(rows)),
-                 pa.array(np.concatenate([np.full(n, -1), words.places[at]]).astype(np.int32)),
-                 pa.array(np.concatenate([np.zeros(n, np.uint64), grams]).view(np.int64)),
-                 pa.array(words.counts[rows].astype(np.int64))], ["doc_id", "place", "gram", "n_words"])
+                [batch["doc_id"].take(pa.array(rows)), pa.array(words.counts[rows].astype(np.int64)),
+                 fill(templates.labels[template].tolist(), pa.string()), fill(templates.is_phrase[template], pa.bool_()),
+                 fill(start.astype(np.int64), pa.int64()), fill(share, pa.float64())],
+                ["doc_id", "n_words", "label", "is_phrase", "start", "share"])
 
-    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, place int, gram long, n_words long")
+    return docs.select("doc_id", "text").mapInArrow(
+        find, "doc_id long, n_words long, label string, is_phrase boolean, start long, share double")
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
@@ -79,29 +151,14 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     labels (also of notices), both sorted and joined by commas, and score (the
     largest share of a template found, 0 without labels).
     """
-    # As many rows as the templates have words: small enough for every executor.
-    templates = F.broadcast(template_grams(docs.sparkSession, phrases, notices))
-    hits = word_grams(docs).join(templates, "gram", "left").where("place < 0 OR template IS NOT NULL") \
-        .withColumn("template", F.when(F.col("place") >= 0, F.col("template")))
-    votes = hits.groupBy("doc_id", "template", (F.when(F.col("template").isNotNull(), F.col("place") - F.col("offset"))).alias("diagonal")) \
-        .agg(F.count("*").alias("votes"), F.max("n_words").alias("n_words"), F.max("n_grams").alias("n_grams"),
-             F.first("label").alias("label"), F.first("is_phrase").alias("is_phrase"))
-    order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > SLACK, F.lit(True)) | F.col("is_phrase")
-    spans = votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order)) \
-        .groupBy("doc_id", "template", "span").agg(
-            F.max("n_words").alias("n_words"), F.min("diagonal").alias("start"), F.first("label").alias("label"),
-            F.first("is_phrase").alias("is_phrase"),
-            F.least(F.lit(1.0), F.sum("votes") / F.max("n_grams")).alias("share"))
-    base = F.col("is_phrase") & (F.col("share") == 1)
-    found = base | (~F.col("is_phrase") & (F.col("share") >= COVERED))
+    base = F.col("is_phrase")
     names = lambda held: F.concat_ws(",", F.array_sort(F.collect_set(F.when(held, F.col("label")))))
-    return spans.groupBy("doc_id").agg(
+    return license_spans(docs, read_templates(phrases, notices)).groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"), F.count(F.when(base, True)).alias("n_base"),
-        F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
-        F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
-        names(base).alias("base_labels"), names(found).alias("labels"),
-        F.coalesce(F.max(F.when(found, F.col("share"))), F.lit(0.0)).alias("score"))
+        F.min(F.when(base, F.col("start"))).alias("first_word"),
+        F.max(F.when(base, F.col("start"))).alias("last_word"),
+        names(base).alias("base_labels"), names(F.col("label").isNotNull()).alias("labels"),
+        F.coalesce(F.max("share"), F.lit(0.0)).alias("score"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
