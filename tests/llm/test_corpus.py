@@ -9,7 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from tracklab.llm.components import connected_components
-from tracklab.llm.fingerprints import fingerprint_edits
+from tracklab.llm.fingerprints import fingerprint_edits, paragraph_lanes
 from tracklab.llm.license_scan import scan_licenses
 from tracklab.llm.near_duplicates import group_near_duplicates
 from tracklab.llm.quality_rules import keep_good, score_quality
@@ -143,6 +143,13 @@ def test_license_places_and_labels(docs, empty):
     assert scan_licenses(empty).count() == 0
 
 
+def test_fingerprints_tell_colliding_paragraphs_apart(spark):
+    # Made-up paragraphs with the same 64-bit hash under Spark's own seed.
+    pair = ["dteatjbl" + "x" * 24 + "aaqgbmfv" + "x" * 24, "ybgrcbaz" + "x" * 24 + "xH,(#}^=" + "x" * 24]
+    rows = spark.createDataFrame([(p,) for p in pair], "text string").select(F.xxhash64("text"), paragraph_lanes(F.col("text"))).collect()
+    assert rows[0][0] == rows[1][0] and rows[0][1] != rows[1][1]
+
+
 def test_notices_of_other_licenses_get_no_label(spark):
     commons = "This work is licensed under a Creative Commons Attribution{} International License."
     mozilla = "This Source Code Form is subject to the terms of the Mozilla Public License, {}."

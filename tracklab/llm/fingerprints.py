@@ -31,8 +31,9 @@ COUNTS = [f"c{i}" for i in range(PAIRS)]
 def paragraph_lanes(text: Column) -> Column:
     """The summed paragraph hashes of a text in hex, for telling texts apart."""
     paragraphs = F.split(text, "\n")
+    # The seed comes first, so that each lane hashes the text on its own and not another lane's hash.
     lane = lambda seed: F.aggregate(paragraphs, F.lit(0).cast("long"), lambda total, p: (
-        total + F.xxhash64(p, F.lit(seed)).bitwiseAND(F.lit(LANE_MASK))).bitwiseAND(F.lit(LANE_MASK)))
+        total + F.xxhash64(F.lit(seed), p).bitwiseAND(F.lit(LANE_MASK))).bitwiseAND(F.lit(LANE_MASK)))
     return F.concat(*[F.lpad(F.hex(lane(seed)), LANE_BITS // 4, "0") for seed in range(LANES)])
 
 
