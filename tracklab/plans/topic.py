@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklab.config import BATCH_SIZE, FEATURES, SOURCE_COLUMNS
+from tracklab.config import BATCH_SIZE, FEATURES, MAX_BATCHES, SOURCE_COLUMNS
 from tracklab.functions.records import encode_record
 from tracklab.operators import batching, messages as msg, topic_health as th
 from tracklab.operators.tracks import type_tracks
@@ -14,7 +14,7 @@ from tracklab.session import join_small, materialize, run_dir
 from tracklab.sources import topic
 from tracklab.sources.tables import (CONSUMER_COMMITS, TRACK_MESSAGES, TRACK_ROWS, read_table,
                                      table_path)
-from tracklab.streaming import ingest as ing
+from tracklab.streaming import ingest as ing, live
 
 RESUME_GROUP = "batch-writer"
 log = logging.getLogger("tracklab")
@@ -35,6 +35,19 @@ def batched(spark: SparkSession, tables_dir: str, size: int = BATCH_SIZE, keep=(
     return batching.assign_batches(valid, size)
 
 
+def capped(spark: SparkSession, tables_dir: str, keep=("value",), size: int = BATCH_SIZE,
+           max_batches: int = MAX_BATCHES) -> DataFrame:
+    """Accepted messages of the first `max_batches` batches, with their batch_no.
+
+    Where these batches end is found first, from keys alone; the scan of the values then
+    stops there.
+    """
+    topic_rows = messages(spark, tables_dir)
+    keys = materialize(msg.accepted(topic_rows), "accepted-positions")
+    ranges = batching.batch_ranges(keys, size, max_batches)
+    return msg.accepted(topic_rows.where(ranges.up_to(max_batches)), keep=keep).withColumn("batch_no", ranges.number())
+
+
 # ------------------------------------------------------------------ queries
 
 def split_malformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,30 +86,45 @@ def ingest_track_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final totals of a streaming ingest run over the whole topic."""
-    return ing.totals(spark, ingest_topic(spark, tables_dir))
+    """Totals of the whole topic, carried from micro-batch to micro-batch and published with each one's progress."""
+    stream = topic.read_topic(spark, path=table_path(tables_dir, TRACK_MESSAGES))
+    return ing.running_totals(stream, run_dir(spark, "ingest-totals"))[0]
+
+
+def live_source(spark: SparkSession, tables_dir: str):
+    """The topic's stream from given offsets on, as live ingest wants it."""
+    return lambda start: topic.read_topic(spark, path=table_path(tables_dir, TRACK_MESSAGES), start=start)
+
+
+def live_track_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save batches while the topic is read, and the short last one at its end."""
+    state = live.ingest_live(live_source(spark, tables_dir), run_dir(spark, "live-ingest"), close=True)
+    return live.positions(spark, state).drop("run")
+
+
+def batch_ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How old the records of each batch were when its files were complete."""
+    return live.batch_times(spark, live.ingest_live(live_source(spark, tables_dir), run_dir(spark, "live-ingest"), close=True))
 
 
 def resume_track_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Resume ingest from the batch writer's commits, continuing the numbering.
+    """Ingest up to the batch writer's commits, then resume from the saved state.
 
-    Messages below the resume offsets were ingested before; their accepted
-    count is where numbering continues.  The stream skips them and the
-    resumed records are numbered from that count.
+    The second run knows the first only by its ledger: it skips the messages taken there,
+    fills the batch left short, and goes on from its number.
     """
-    commits = read_table(spark, tables_dir, CONSUMER_COMMITS)
-    resume = th.resume_offsets(commits, RESUME_GROUP)
-    before = (join_small(messages(spark, tables_dir), resume, "partition")
-              .where(F.col("offset") < F.col("resume_offset")))
-    start = msg.accepted(before).count()
-    stream = topic.read_topic(spark, path=table_path(tables_dir, TRACK_MESSAGES))
-    layout = ing.ingest(spark, stream, run_dir(spark, "resumed-ingest"), resume=resume, start=start)
-    return ing.batched_rows(spark, layout).select("batch_no", "partition", "offset")
+    commits = th.resume_offsets(read_table(spark, tables_dir, CONSUMER_COMMITS), RESUME_GROUP)
+    # One row per topic partition.
+    committed = {r["partition"]: r["resume_offset"] for r in commits.collect()}
+    source, root = live_source(spark, tables_dir), run_dir(spark, "resumed-ingest")
+    first = live.ingest_live(lambda start: topic.below_offsets(source(start), committed), root)
+    state = live.ingest_live(source, root)
+    return live.positions(spark, state).where(F.col("run") > first.run).drop("run")
 
 
 def batch_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batches ingest writes: row count and whether each is full."""
-    return batching.manifest(batching.cap(batched(spark, tables_dir, keep=())))
+    return batching.manifest(capped(spark, tables_dir, keep=()))
 
 
 def overflow_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +136,7 @@ def overflow_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_rows_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = msg.decode(batching.cap(batched(spark, tables_dir)), keep=["batch_no"])
+    rows = msg.decode(capped(spark, tables_dir), keep=["batch_no"])
     return type_tracks(rows, keep=["batch_no"])
 
 

@@ -77,18 +77,8 @@ def observed_counts(messages: DataFrame) -> DataFrame:
                             F.count_if(~F.col("valid")).alias("n_rejected"))
 
 
-def stage_messages(stream: DataFrame, layout: IngestLayout, resume: DataFrame = None,
-                   trigger: dict = None):
-    """Run the staging stream until the backlog is drained; returns the query.
-
-    `resume` (partition, resume_offset) skips messages below a group's
-    committed offsets, as a consumer resuming from its commits does.
-    """
-    if resume is not None:
-        # One row per topic partition.
-        stream = (stream.join(F.broadcast(resume), "partition", "left")
-                  .where(F.col("offset") >= F.coalesce("resume_offset", F.lit(0)))
-                  .drop("resume_offset"))
+def stage_messages(stream: DataFrame, layout: IngestLayout, trigger: dict = None):
+    """Run the staging stream until the backlog is drained; returns the query."""
     judged = observed_counts(with_verdict(stream).select("partition", "offset", "timestamp", "valid",
                                            "reason", "value"))
 
@@ -119,21 +109,20 @@ def staged(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     return spark.read.parquet(layout.verdicts).drop("epoch")
 
 
-def number_batches(spark: SparkSession, layout: IngestLayout, size: int = BATCH_SIZE,
-                   start=0) -> DataFrame:
+def number_batches(spark: SparkSession, layout: IngestLayout, size: int = BATCH_SIZE) -> DataFrame:
     """Accepted staged messages with ordinal and batch_no."""
     valid = staged(spark, layout).where("valid").select("partition", "offset", "value")
-    return batching.assign_batches(valid, size, start)
+    return batching.assign_batches(valid, size)
 
 
 def write_outputs(spark: SparkSession, layout: IngestLayout, size: int = BATCH_SIZE,
-                  max_batches: int = MAX_BATCHES, start=0) -> IngestLayout:
+                  max_batches: int = MAX_BATCHES) -> IngestLayout:
     """Write batch CSV folders, the overflow table and the quarantine table.
 
     They go to a new version folder, marked complete at the end.
     """
     layout.out = next_version(spark, layout.outputs)
-    number_batches(spark, layout, size, start).write.parquet(layout.numbered)
+    number_batches(spark, layout, size).write.parquet(layout.numbered)
     numbered = spark.read.parquet(layout.numbered)
     write_batches(decode(batching.cap(numbered, max_batches), keep=["batch_no"]), layout.batches)
     (batching.overflow(numbered, max_batches).select("partition", "offset", "ordinal", "value")
@@ -153,12 +142,11 @@ def latest_outputs(spark: SparkSession, root: str) -> IngestLayout:
 
 
 def ingest(spark: SparkSession, stream: DataFrame, root: str, size: int = BATCH_SIZE,
-           max_batches: int = MAX_BATCHES, resume: DataFrame = None, start=0,
-           trigger: dict = None) -> IngestLayout:
+           max_batches: int = MAX_BATCHES, trigger: dict = None) -> IngestLayout:
     """Consume the topic stream into numbered batches under `root`."""
     layout = IngestLayout(root)
-    stage_messages(stream, layout, resume, trigger)
-    return write_outputs(spark, layout, size, max_batches, start)
+    stage_messages(stream, layout, trigger)
+    return write_outputs(spark, layout, size, max_batches)
 
 
 def batched_rows(spark: SparkSession, layout: IngestLayout,
@@ -186,31 +174,58 @@ def totals(spark: SparkSession, layout: IngestLayout, max_batches: int = MAX_BAT
            ("batched", "batched"), ("overflow", "overflow")]])
 
 
-def minute_counts(stream: DataFrame, root: str, trigger: dict = None) -> DataFrame:
-    """Messages and accepted messages per minute of producer time.
+def running_totals(stream: DataFrame, root: str, size: int = BATCH_SIZE, max_batches: int = MAX_BATCHES, trigger: dict = None):
+    """Totals of all messages so far, after each micro-batch; returns (the last totals, the query).
 
-    A complete-mode streaming aggregation keeps one small state row per
-    minute, so a late message still counts in its own minute; every
-    micro-batch rewrites the (small) result table, which is returned once the
-    backlog is drained.
+    Two counts are all the state there is.  The totals are published with the progress of the
+    query as the observed metrics `totals`, and written for readers of the result.
     """
-    counts = (with_verdict(stream)
-              .groupBy(F.window("timestamp", "1 minute").start.alias("window_start"))
-              .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if("valid").alias("n_accepted")))
+    counts = with_verdict(stream).groupBy().agg(F.count(F.lit(1)).alias("n_messages"), F.count_if("valid").alias("n_accepted"))
+    batched = F.least("n_accepted", F.lit(max_batches * size))
+    totals = counts.select("n_messages", "n_accepted", (F.col("n_messages") - F.col("n_accepted")).alias("n_rejected"),
+                           batched.alias("n_batched"), (F.col("n_accepted") - batched).alias("n_overflow"))
+    query = run_complete(totals.observe("totals", *[F.max(c).alias(c) for c in totals.columns]), root, trigger)
+    zeros = [(0,) * len(totals.columns)]
+    return last_result(stream.sparkSession, root, ", ".join(f"{c} BIGINT" for c in totals.columns), zeros), query
+
 
+def run_complete(result: DataFrame, root: str, trigger: dict = None):
+    """Run a complete-mode aggregation until the backlog is drained; returns the query.
+
+    Each micro-batch writes the whole (small) result to its own folder, which is rewritten
+    only when that micro-batch is replayed.
+    """
     def write_all(df: DataFrame, epoch_id: int) -> None:
-        # Each micro-batch writes the whole result to its own epoch folder
-        # (rewritten only when that micro-batch is replayed).
         df.write.mode("overwrite").parquet(f"{root}/counts/epoch={epoch_id}")
 
-    q = (counts.writeStream.outputMode("complete").foreachBatch(write_all)
+    q = (result.writeStream.outputMode("complete").foreachBatch(write_all)
          .option("checkpointLocation", f"{root}/_checkpoint")
          .trigger(**(trigger or {"availableNow": True})).start())
     q.awaitTermination()
     if q.exception():
         raise RuntimeError(f"stream failed: {q.exception()}")
-    spark = stream.sparkSession
+    return q
+
+
+def last_result(spark: SparkSession, root: str, schema: str, otherwise=()) -> DataFrame:
+    """What the last micro-batch of `run_complete` wrote; the rows `otherwise` if there was none."""
     if not path_exists(spark, f"{root}/counts"):
-        return spark.createDataFrame([], "window_start TIMESTAMP, n_messages BIGINT, n_accepted BIGINT")
+        return spark.createDataFrame(list(otherwise), schema)
     last = spark.read.parquet(f"{root}/counts").agg(F.max("epoch")).first()[0]
     return spark.read.parquet(f"{root}/counts/epoch={last}")
+
+
+def minute_counts(stream: DataFrame, root: str, trigger: dict = None) -> DataFrame:
+    """Messages and accepted messages per minute of producer time.
+
+    A complete-mode streaming aggregation keeps one small state row per
+    minute, so a late message still counts in its own minute; every
+    micro-batch rewrites the (small) result table, which is returned once the
+    backlog is drained.
+    """
+    counts = (with_verdict(stream)
+              .groupBy(F.window("timestamp", "1 minute").start.alias("window_start"))
+              .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if("valid").alias("n_accepted")))
+
+    run_complete(counts, root, trigger)
+    return last_result(stream.sparkSession, root, "window_start TIMESTAMP, n_messages BIGINT, n_accepted BIGINT")
