@@ -19,6 +19,7 @@ from tracklab.operators import catalog as cat
 from tracklab.operators import features as feat
 from tracklab.operators import ratings as rt
 from tracklab.operators import reports as rep
+from tracklab.operators.similar_tracks import similar_tracks
 from tracklab.operators.tracks import clean_popularity as _clean
 from tracklab.operators.tracks import prepare_tracks, type_tracks
 from tracklab.session import run_dir
@@ -187,13 +188,24 @@ def assemble_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.assemble_features(df)
 
 
-def scale_audio_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Features divided by their sample deviation, without centring."""
-    vecs = assemble_feature_vectors(spark, tables_dir).withColumn(
-        "fv", array_to_vector("features"))
+def scaled_tracks(spark: SparkSession, tables_dir: str, keep=("id",)) -> DataFrame:
+    """The columns `keep` of cleaned tracks and their features, each divided by its sample deviation."""
+    df, _ = prepared(spark, tables_dir)
+    vecs = feat.assemble_features(df, keep=keep).withColumn("fv", array_to_vector("features"))
     scaler = StandardScaler(inputCol="fv", outputCol="sv", withMean=False, withStd=True).fit(vecs)
     scaler.write().save(run_dir(spark, "feature-scaler"))
-    return scaler.transform(vecs).select("id", vector_to_array("sv").alias("scaled"))
+    return scaler.transform(vecs).select(*keep, vector_to_array("sv").alias("scaled"))
+
+
+def scale_audio_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features divided by their sample deviation, without centring."""
+    return scaled_tracks(spark, tables_dir)
+
+
+def similar_sounding_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every track the ten that sound most like it, by its latest listing."""
+    latest = F.max_by("scaled", "id").alias("position")
+    return similar_tracks(scaled_tracks(spark, tables_dir, ("id", "track_id")).groupBy("track_id").agg(latest))
 
 
 def upsert_track_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
