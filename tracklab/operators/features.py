@@ -1,6 +1,9 @@
 """Feature vectors, genre labels and scaling for the models."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tracklab.config import IMPUTED_FEATURES
@@ -12,23 +15,20 @@ def feature_array(cols=IMPUTED_FEATURES):
     return F.array(*[F.col(c).cast("double") for c in cols])
 
 
-def assemble_features(prepared: DataFrame, cols=IMPUTED_FEATURES, keep=("id",)) -> DataFrame:
+def incomplete(cols=IMPUTED_FEATURES) -> Column:
+    """Whether a feature of the row is NULL or NaN."""
+    return reduce(or_, [is_missing(c) for c in cols])
+
+
+def assemble_features(prepared: DataFrame, cols=IMPUTED_FEATURES, keep=("id",), left_out: Observation = None) -> DataFrame:
     """Rows with all features present, each with its feature array.
 
     Rows with a NULL or NaN feature are left out rather than failing the
-    job; `incomplete_rows` counts them for the job report.
+    job.  `left_out` counts them, as its metric `rows`, when the result is computed.
     """
-    complete = F.lit(True)
-    for c in cols:
-        complete = complete & ~is_missing(c)
-    return prepared.where(complete).select(*keep, feature_array(cols).alias("features"))
-
-
-def incomplete_rows(prepared: DataFrame, cols=IMPUTED_FEATURES) -> int:
-    bad = F.lit(False)
-    for c in cols:
-        bad = bad | is_missing(c)
-    return prepared.where(bad).count()
+    if left_out is not None:
+        prepared = prepared.observe(left_out, F.count_if(incomplete(cols)).alias("rows"))
+    return prepared.where(~incomplete(cols)).select(*keep, feature_array(cols).alias("features"))
 
 
 def genre_counts(prepared: DataFrame, col: str = "genre") -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tracklab import config as C
 from tracklab.operators.features import decode_label
+from tracklab.operators.top_items import best_items
+from tracklab.session import fit_blocks
 
 log = logging.getLogger("tracklab")
 
@@ -40,20 +42,18 @@ def fit_recommender(ratings: DataFrame, **kw):
     if ratings.isEmpty():
         log.warning("no ratings available; the recommender is not trained")
         return None
-    return recommender(**kw).fit(ratings)
+    return recommender(num_blocks=fit_blocks(ratings.count()), **kw).fit(ratings)
 
 
 def top_items(model: ALSModel, users: DataFrame = None, n: int = C.TOP_N) -> DataFrame:
     """(user_id, rank, item_id_int, score) for the n best items of each user.
 
-    With `users` (a DataFrame holding user_id) only those users are scored;
-    ALS scores them block by block against all item factors.
+    With `users` (a DataFrame holding user_id) only those users are scored.
     """
-    recs = model.recommendForAllUsers(n) if users is None else \
-        model.recommendForUserSubset(users.select("user_id").distinct(), n)
-    return recs.select("user_id", F.posexplode("recommendations").alias("pos", "r")).select(
-        "user_id", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("r.item_id_int").alias("item_id_int"), F.col("r.rating").cast("float").alias("score"))
+    factors = model.userFactors
+    if users is not None:
+        factors = factors.join(users.select(F.col("user_id").alias("id")), "id", "left_semi")
+    return best_items(factors, model.itemFactors, n).withColumnsRenamed({"id": "user_id", "item": "item_id_int"})
 
 
 # ----------------------------------------------------------------- classifier
@@ -139,16 +139,12 @@ def cluster_order(model: PipelineModel) -> list:
 
 def assign_clusters(model: PipelineModel, df: DataFrame, out: str = "cluster_id",
                     keep_scaled: bool = False) -> DataFrame:
-    """Add the cluster id (cluster 0 = most energetic) for each row."""
-    order = cluster_order(model)
-    ours = [0] * len(order)
-    for new, raw in enumerate(order):
-        ours[raw] = new
-    mapping = F.array(*[F.lit(x) for x in ours])
-    scored = _keep_rows(model).transform(df).withColumn(out, F.get(mapping, F.col("raw_cluster")).cast("int"))
-    if keep_scaled:
-        scored = scored.withColumn("scaled", vector_to_array("scaled_km"))
-    return scored.drop("features_km", "scaled_km", "raw_cluster")
+    """Add the cluster id (cluster 0 = most energetic) for each row; ties go to the smaller id."""
+    scored = _keep_rows(model).transform(df).withColumn("scaled", vector_to_array("scaled_km"))
+    # The nearest centre in our numbering; of equally near ones the first.
+    far = F.array(*[sum((F.get("scaled", i) - x) ** 2 for i, x in enumerate(centre)) for centre in cluster_centres(model)])
+    scored = scored.withColumn(out, (F.array_position(far, F.array_min(far)) - 1).cast("int"))
+    return scored.drop("features_km", "scaled_km", "raw_cluster", *([] if keep_scaled else ["scaled"]))
 
 
 def describe_clusters(scored: DataFrame, descriptions: DataFrame, col: str = "cluster_id",

@@ -7,7 +7,7 @@ imputation needs as constants.
 
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tracklab.config import IMPUTED_FEATURES
@@ -22,7 +22,7 @@ from tracklab.operators import reports as rep
 from tracklab.operators.similar_tracks import similar_tracks
 from tracklab.operators.tracks import clean_popularity as _clean
 from tracklab.operators.tracks import prepare_tracks, type_tracks
-from tracklab.session import run_dir
+from tracklab.session import log, materialize, run_dir
 from tracklab.sources.catalog import read_catalog, write_catalog
 from tracklab.sources.tables import TRACK_ROWS, read_table
 
@@ -183,9 +183,12 @@ def index_genre_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The nine imputed features of each cleaned track as one array."""
+    """The nine imputed features of each cleaned track as one array; tracks left out are counted in the log."""
     df, _ = prepared(spark, tables_dir)
-    return feat.assemble_features(df)
+    left_out = Observation("left-out")
+    vectors = materialize(feat.assemble_features(df, left_out=left_out), "feature-vectors")
+    log.info("tracks left out for missing features: %d", left_out.get["rows"])
+    return vectors
 
 
 def scaled_tracks(spark: SparkSession, tables_dir: str, keep=("id",)) -> DataFrame:

@@ -153,8 +153,8 @@ def row_counts(source: DataFrame, prepared: DataFrame, ratings: DataFrame) -> di
     r = ratings.agg(F.count(F.lit(1)).alias("n_ratings"),
                     F.count_distinct("user_id").alias("n_users"),
                     F.count_distinct("item_id_int").alias("n_items")).first()
-    n_clean = prepared.count()
-    return {"n_source": source.count(), "n_clean": n_clean, "n_ratings": r["n_ratings"],
+    n_clean, n_left_out = prepared.agg(F.count(F.lit(1)), F.count_if(feat.incomplete())).first()
+    return {"n_source": source.count(), "n_clean": n_clean, "n_left_out": n_left_out, "n_ratings": r["n_ratings"],
             "n_users": r["n_users"], "n_items": r["n_items"], "n_catalog": n_clean}
 
 
@@ -245,19 +245,18 @@ def _models_base(spark: SparkSession, tables_dir: str) -> str:
 
 
 def models_for(spark: SparkSession, tables_dir: str) -> TrainedModels:
-    """Models trained on the tables in `tables_dir`: the newest saved set, else trained."""
+    """Models trained on the tables in `tables_dir`: the newest saved set, or trained if there is none.
+
+    Raises FileNotFoundError if a finished set has lost a part.
+    """
     base = _models_base(spark, tables_dir)
     path = latest_version(spark, base, COMPLETE)
     if path is not None:
         held = _OPEN.get(_key(spark, path))
         if held is not None:
             return held
-        try:
-            opened = load(spark, path)
-            _OPEN[_key(spark, path)] = opened
-            return opened
-        except FileNotFoundError as err:
-            log.warning("%s; training again", err)
+        _OPEN[_key(spark, path)] = load(spark, path)
+        return _OPEN[_key(spark, path)]
     return train(spark, typed_tracks(spark, tables_dir), next_version(spark, base))
 
 

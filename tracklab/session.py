@@ -17,8 +17,9 @@ log = logging.getLogger("tracklab")
 # Largest row count a side may have to be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
-# Partitions of the rows that models are fitted on.
-FIT_PARTITIONS = 32
+# Rows of a partition that models are fitted on, and ratings of an ALS block; both have a least number.
+FIT_ROWS, FIT_PARTITIONS = 100_000, 32
+BLOCK_RATINGS, FIT_BLOCKS = 1_000_000, 10
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -54,13 +55,21 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/tracklab/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def fit_partitions(rows: int) -> int:
+    return max(FIT_PARTITIONS, -(-rows // FIT_ROWS))
+
+
+def fit_blocks(ratings: int) -> int:
+    return max(FIT_BLOCKS, -(-ratings // BLOCK_RATINGS))
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """FIT_PARTITIONS partitions by `key`, each sorted by it.
+    """Partitions by `key`, each sorted by it; their number follows from that of the rows.
 
     Tree fits draw their samples per partition, so the same rows must lie in the
     same partitions for a model not to depend on cores or file sizes.
     """
-    return df.repartition(FIT_PARTITIONS, key).sortWithinPartitions(key)
+    return df.repartition(fit_partitions(df.count()), key).sortWithinPartitions(key)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
