@@ -171,7 +171,7 @@ def test_repeated_lines_go_from_the_later_text(docs, empty):
     assert got[12].text == texts()[12]
     assert got[13].text == "\n".join(texts()[13].split("\n")[::2])
     assert got[2].text == "" and got[3].text is None and got[6].text == "one two"
-    assert remove_repeated_lines(docs).columns == docs.columns
+    assert remove_repeated_lines(docs).columns == [*docs.columns, "n_removed"]
     assert remove_repeated_lines(empty).count() == 0
 
 

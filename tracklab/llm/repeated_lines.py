@@ -1,138 +1,151 @@
 """Removal of runs of lines that already stand earlier in the corpus, by winnowing.
 
-A line's fingerprint is the hash of the shortest run of whole lines from it that
-has GRAM words.  Over every shortest run of WINDOW words, the smallest
-fingerprint within is selected.  So two places that share whole lines of WINDOW
-words or more always share a selected fingerprint.  Each selected place is
-matched with the fingerprint's first place, the match is extended line by line
-both ways, and the later run goes.
+A line's fingerprint is the hash of the shortest run of lines from it that has GRAM
+words.  Over every shortest run of WINDOW words, the smallest fingerprint within is
+selected.  So two places that share lines of WINDOW words or more always share a
+selected fingerprint, and only a small part of all lines is compared across the corpus.
+
+Around a shared fingerprint, the match is extended both ways by windows: the shortest runs
+of WINDOW words that begin or end at each line.  Every line of a repeated run lies in such a
+window of that run.  A window goes where it isn't the first with its lines, wherever
+the fingerprint's own first place may be.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklab.llm.text import binary_rows, documents, hash_spans, slices, split_words
+from tracklab.llm.text import documents, hash_spans, slices, split_lines
 from tracklab.session import materialize
 
 GRAM, WINDOW = 20, 50
-LINE_BREAK = np.arange(256) == 10
 TOP = np.uint64(2**64 - 1)
-RUNS = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
+# Separators and control characters that part words, in any script.
+WORD = r"[^\p{Z}\s\x0b\x1c-\x1f\x{85}]+"
 
 
-def selected_lines(texts: pa.Array, gram: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Line hashes and lines per text; and of the selected fingerprints, their flat line and hash.
+class Lines:
+    """Lines of several texts: hashes, how many each text has, and words before each line."""
 
-    Empty lines don't count.
-    """
-    lines, words = split_words(texts, LINE_BREAK), split_words(texts)
+    def __init__(self, texts: pa.Array):
+        lines = split_lines(texts)
+        self.hashes, self.counts = lines.hashes, lines.counts
+        # Each line with the line feed after it.
+        cuts = np.append(lines.starts, len(lines.data)).astype(np.int64)
+        spans = pa.Array.from_buffers(pa.large_string(), len(lines.starts), [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(lines.data))])
+        self.before = np.append(0, np.cumsum(pc.count_substring_regex(spans, WORD).to_numpy()))
+        first = np.repeat(np.cumsum(self.counts) - self.counts, self.counts)
+        self.first, self.last = first, first + np.repeat(self.counts, self.counts)
+
+    def ends(self, size: int) -> np.ndarray:
+        """Where the shortest run of `size` words from each line ends; past the last line if there is none."""
+        end = np.searchsorted(self.before, self.before[:-1] + size)
+        return np.where(end <= self.last, end, len(self.hashes) + 1)
+
+    def begins(self, size: int) -> np.ndarray:
+        """Where the shortest run of `size` words up to each line (included) begins; -1 if there is none."""
+        begin = np.searchsorted(self.before, self.before[1:] - size, "right") - 1
+        return np.where((self.before[1:] >= size) & (begin >= self.first), begin, -1)
+
+
+def selected(lines: Lines, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lines whose fingerprints are the least of some window, and these fingerprints."""
+    gram_end, window_end = lines.ends(gram), lines.ends(window)
     n = len(lines.hashes)
-    # Words before each line, over all texts.
-    before = np.append(np.searchsorted(words.starts, lines.starts), len(words.starts))
-    end_of_text = np.repeat(lines.firsts + lines.counts, lines.counts)
-    reach = lambda size: np.searchsorted(before, before[:n] + size)
-    gram_end, window_end = reach(gram), reach(window)
-    whole = np.flatnonzero(gram_end <= end_of_text)
+    whole = np.flatnonzero(gram_end <= n)
     prints = np.full(n, TOP)
     prints[whole] = hash_spans(lines.hashes, whole, gram_end[whole])
-    # A text's last lines form a window even if it is short.
-    window_end = np.minimum(window_end, end_of_text)
-    best, chosen = prints.copy(), np.arange(n)
-    step = 1
+    full = np.flatnonzero(window_end <= n)
+    best, chosen, step = prints[full], full.copy(), 1
+    at = np.arange(len(full))
     while True:
-        at = np.flatnonzero(np.arange(n) + step < window_end)
-        at = at[gram_end[at + step] <= window_end[at]]
+        line = full[at] + step
+        inside = line < window_end[full[at]]
+        at, line = at[inside], line[inside]
         if not len(at):
             break
-        less = prints[at + step] < best[at]
-        best[at[less]], chosen[at[less]] = prints[at[less] + step], at[less] + step
+        fits = (gram_end[line] <= window_end[full[at]]) & (prints[line] < best[at])
+        best[at[fits]], chosen[at[fits]] = prints[line[fits]], line[fits]
         step += 1
-    picked = np.unique(chosen[best < TOP])
-    return lines.hashes, lines.counts, picked, prints[picked]
+    picked = np.unique(chosen)
+    return picked, prints[picked]
 
 
-def later_runs(own: np.ndarray, first: np.ndarray, pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Runs (from, to) of lines in `own` that equal lines of `first` around each pair of equal lines."""
-    runs = []
-    for i, j in pairs:
-        if runs and runs[-1][0] <= i < runs[-1][1] and runs[-1][2] == i - j:
-            continue
-        back, on = min(i, j), min(len(own) - i, len(first) - j)
-        differ = np.flatnonzero(own[i - back:i][::-1] != first[j - back:j][::-1])
-        begin = i - (int(differ[0]) if len(differ) else back)
-        differ = np.flatnonzero(own[i:i + on] != first[j:j + on])
-        runs.append((begin, i + (int(differ[0]) if len(differ) else on), i - j))
-    return [r[:2] for r in runs]
+def windows_around(lines: Lines, shared: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(from, to, hash) of the windows that hold a whole fingerprint run of the `shared` lines."""
+    n = len(lines.hashes)
+    end, begin = lines.ends(window), lines.begins(window)
+    forward, backward = np.flatnonzero(end <= n), np.flatnonzero(begin >= 0)
+    runs = np.unique(np.concatenate([np.stack([forward, end[forward]], 1), np.stack([begin[backward], backward + 1], 1)]), axis=0)
+    # The first shared line from a run's start on has the earliest end.
+    gram_end = np.append(lines.ends(gram)[shared], n + 1)
+    runs = runs[gram_end[np.searchsorted(shared, runs[:, 0])] <= runs[:, 1]]
+    return runs[:, 0], runs[:, 1], hash_spans(lines.hashes, runs[:, 0], runs[:, 1])
 
 
-def remove_repeated_lines(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
-    """All columns of `docs`, with later repeated runs of lines taken out of text.
-
-    Takes doc_id (long, unique) and text.  A run goes if it stands in a smaller
-    doc_id or further up in the same text; whole lines are compared, and a run
-    has `gram` words or more.  Every repeated run of `window` words or more is found
-    by a fingerprint; what goes is the part around it that also surrounds the
-    fingerprint's first place in the corpus.
-    A text that loses all its lines becomes empty.  Null texts stay null, and
-    texts without repeats stay as they are.
-    """
+def late_lines(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """(doc_id, late): runs of lines [a, b) of each document that stand earlier in the corpus; only documents that have some."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            hashes, counts, picked, prints = selected_lines(batch["text"], gram, window)
-            first = np.cumsum(counts) - counts
-            of = np.searchsorted(first + counts, picked, side="right")
-            per_text = np.bincount(of, minlength=len(counts))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], binary_rows(hashes, counts), pa.ListArray.from_arrays(
-                    pa.array(np.append(0, np.cumsum(per_text)).astype(np.int32)),
-                    pa.StructArray.from_arrays([pa.array((picked - first[of]).astype(np.int32)), pa.array(prints.view(np.int64))],
-                                               ["line", "print"]))],
-                ["doc_id", "lines", "prints"])
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = []
-            for own, first, pairs in zip(batch["lines"], batch["first_lines"], batch["pairs"]):
-                own, first = (np.frombuffer(x.as_buffer(), np.uint64) for x in (own, first))
-                runs.append(later_runs(own, first, sorted((p["line"], p["first_line"]) for p in pairs.as_py())))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([[{"a": a, "b": b} for a, b in r] for r in runs], RUNS)], ["doc_id", "runs"])
+            lines = Lines(batch["text"])
+            picked, prints = selected(lines, gram, window)
+            of = np.searchsorted(np.cumsum(lines.counts), picked, "right")
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(of)), pa.array((picked - lines.first[picked]).astype(np.int32)), pa.array(prints.view(np.int64))],
+                                             ["doc_id", "line", "print"])
 
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            lines = Lines(batch["text"])
+            start = np.cumsum(lines.counts) - lines.counts
+            held = batch["shared"]
+            shared = np.sort(held.flatten().to_numpy() + np.repeat(start, np.diff(held.offsets.to_numpy())))
+            a, b, hashes = windows_around(lines, shared, gram, window)
+            of = np.searchsorted(np.cumsum(lines.counts), a, "right")
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(of)), *[pa.array((x - start[of]).astype(np.int32)) for x in (a, b)], pa.array(hashes.view(np.int64))],
+                                             ["doc_id", "a", "b", "window"])
+
+    prints = materialize(docs.select("doc_id", "text").mapInArrow(find, "doc_id long, line int, print long"), "line-prints")
+    repeated = prints.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print")
+    places = prints.join(repeated, "print").groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("shared"))
+    windows = materialize(docs.select("doc_id", "text").join(places.hint("merge"), "doc_id")
+                          .mapInArrow(extend, "doc_id long, a int, b int, window long"), "line-windows")
+    first = windows.groupBy("window").agg(F.min(F.struct("doc_id", "a")).alias("first"), F.count("*").alias("n")).where("n > 1").select("window", "first")
+    return windows.join(first, "window").where(F.struct("doc_id", "a") > F.col("first")) \
+        .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("a", "b"))).alias("late"))
+
+
+def remove_repeated_lines(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """All columns of `docs`, with later repeated runs of lines taken out of text, and n_removed (lines).
+
+    Takes doc_id (long, unique) and text.  A line goes if it lies in a run of lines with
+    `window` words or more that stands in a smaller doc_id too, or from an earlier line of the same text on.
+    Lines are parted by line feeds and compared as they are; places are looked for in the
+    given texts, not in what is left of them.  A text that loses all its lines becomes empty.  Null texts stay null.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = batch["text"].to_pylist()
-            for i in np.flatnonzero(batch["runs"].is_valid().to_numpy(zero_copy_only=False)):
-                gone = {n for runs in batch["runs"][i].as_py() for run in runs for n in range(run["a"], run["b"])}
-                kept, n = [], -1
-                for line in texts[i].split("\n"):
-                    n += line != ""
-                    if not line or n not in gone:
-                        kept.append(line)
-                texts[i] = "\n".join(kept) if any(kept) else ""
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], ["row", "text"])
-
-    found = materialize(docs.select("doc_id", "text").mapInArrow(
-        find, "doc_id long, lines binary, prints array<struct<line:int,print:long>>"), "line-prints")
-    prints = found.select("doc_id", F.inline("prints"))
-    firsts = prints.groupBy("print").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")) \
-        .where("n > 1").select("print", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line"))
-    pairs = prints.join(firsts, "print").where("doc_id != first_doc OR line != first_line") \
-        .groupBy("doc_id", "first_doc").agg(F.collect_set(F.struct("line", "first_line")).alias("pairs"))
-    lines = found.select("doc_id", "lines")
-    runs = pairs.join(lines, "doc_id").join(lines.select(F.col("doc_id").alias("first_doc"), F.col("lines").alias("first_lines")), "first_doc") \
-        .select("doc_id", "lines", "first_lines", "pairs").mapInArrow(match, "doc_id long, runs array<struct<a:int,b:int>>") \
-        .groupBy("doc_id").agg(F.collect_list("runs").alias("runs"))
+            texts, removed = batch["text"].to_pylist(), np.zeros(batch.num_rows, np.int64)
+            for i in np.flatnonzero(batch["late"].is_valid().to_numpy(zero_copy_only=False)):
+                lines = texts[i].split("\n")
+                gone = np.zeros(len(lines) + 1, np.int64)
+                runs = batch["late"][i].values
+                np.add.at(gone, runs.field("a").to_numpy(), 1)
+                np.add.at(gone, runs.field("b").to_numpy(), -1)
+                kept = np.cumsum(gone)[:-1] == 0
+                texts[i], removed[i] = "\n".join([line for line, k in zip(lines, kept) if k]), (~kept).sum()
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string()), pa.array(removed)], ["row", "text", "n_removed"])
+
     others = [c for c in docs.columns if c != "text"]
-    rows = docs.select("doc_id", "text", F.struct(*others).alias("row")).join(runs, "doc_id", "left")
+    rows = docs.select("doc_id", "text", F.struct(*others).alias("row")).join(late_lines(docs, gram, window), "doc_id", "left")
     kind = rows.schema["row"].dataType.simpleString()
-    done = rows.select("text", "runs", "row").mapInArrow(cut, f"row {kind}, text string")
-    return done.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    done = rows.select("text", "late", "row").mapInArrow(cut, f"row {kind}, text string, n_removed long")
+    return done.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_removed"], "n_removed")
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents after removing runs of lines that stand earlier in the corpus."""
-    return remove_repeated_lines(documents(spark, tables_dir))
+    return remove_repeated_lines(documents(spark, tables_dir)).select("doc_id", "text", "n_removed")

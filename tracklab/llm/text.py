@@ -89,10 +89,7 @@ def split_words(texts: pa.Array, gaps: np.ndarray = WHITE_SPACE, lower: bool = F
     A null text has no words.  `lower` folds A-Z.  Equal words have equal
     hashes; hashes are 64 bits wide.
     """
-    texts = pc.fill_null(texts, "").cast(pa.large_binary())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
+    data, offsets = text_bytes(texts)
     if lower:
         data = LOWER[data]
     inside = np.zeros(len(data) + 1, bool)
@@ -108,6 +105,24 @@ def split_words(texts: pa.Array, gaps: np.ndarray = WHITE_SPACE, lower: bool = F
     return Words(data, begins, ends, hash_spans(data, begins, ends, _BYTE_VALUES), counts)
 
 
+def split_lines(texts: pa.Array) -> Words:
+    """Every text cut at its line feeds; a null text counts as empty, and an empty one has one empty line."""
+    data, offsets = text_bytes(texts)
+    breaks = np.flatnonzero(data == 10)
+    starts = np.sort(np.concatenate([offsets[:-1], breaks + 1]))
+    ends = np.sort(np.concatenate([breaks, offsets[1:]]))
+    counts = 1 + np.diff(np.searchsorted(breaks, offsets))
+    return Words(data, starts, ends, mix(hash_spans(data, starts, ends, _BYTE_VALUES) ^ MIX), counts)
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, and where each begins and the last ends."""
+    texts = pc.fill_null(texts, "").cast(pa.large_binary())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    return data, offsets - offsets[0]
+
+
 def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                table: np.ndarray | None = None) -> np.ndarray:
     """Hash of each span of 64-bit values (or of bytes, looked up in `table`).
