@@ -105,6 +105,10 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
     return chunks.mapInArrow(archive_writer(folder, date), "path string, n_records long")
 
 
+# Most tasks that read archives back.
+READERS = 20_000
+
+
 def in_order(chunks: DataFrame) -> DataFrame:
     return chunks.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
 
@@ -202,7 +206,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from batched(row for batch in batches for path in batch["path"].to_pylist() for row in records(path))
 
-    return archives.select("path").repartition("path").mapInArrow(read, CHUNKS)
+    # A fixed number of tasks: left to itself, Spark joins them all, as paths are short.
+    return archives.select("path").repartition(min(max(1, archives.count()), READERS)).mapInArrow(read, CHUNKS)
 
 
 def archive_payloads(pages: DataFrame, folder: str, record_id: str = "page_id", payload: str = "html",
