@@ -94,7 +94,7 @@ def fit_rules(sample: DataFrame, label: str = "quality") -> RuleModel:
 
     Without rows of both labels, the score is the mean label, or one half.
     """
-    sample = materialize(sample.select(*STATISTICS, F.col(label).cast("double").alias("label")).coalesce(4), "quality-sample")
+    sample = materialize(sample.select(*STATISTICS, F.col(label).cast("double").alias("label")), "quality-sample").coalesce(4)
     mean = sample.agg(F.avg("label")).first()[0]
     if mean is None or mean in (0.0, 1.0):
         mean = 0.5 if mean is None else min(max(mean, 0.001), 0.999)
