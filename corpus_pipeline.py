@@ -21,8 +21,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without runs of lines that stand earlier; those with nothing left go."""
-    return remove_repeated_lines(docs).where("text != ''").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents without runs of lines that stand earlier; those with no text, or none left, go."""
+    kept = remove_repeated_lines(docs).where("text != ''")
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
