@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,11 +50,6 @@ def registers(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def merge_registers(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Registers of the union of two sets."""
-    return np.maximum(a, b)
-
-
 def likely_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
     """Likeliest Jaccard similarity of pairs of sets, given their registers and sizes.
 
@@ -152,13 +148,20 @@ def hopeful(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(estimate, "a long, b long")
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """The pairs whose full sets share at least `percent` of their union."""
+def full_sets(docs: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
+    """(doc_id, grams) of the documents whose ids are `wanted`; the only time that texts are shuffled."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             grams, counts = shingle_sets(batch["text"], k)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], binary_rows(grams, counts)], ["doc_id", "grams"])
 
+    # The same way at every size: a broadcast would only work while few are wanted.
+    return docs.select("doc_id", "text").join(wanted.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi") \
+        .mapInArrow(sets, "doc_id long, grams binary")
+
+
+def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets share at least `percent` of their union."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -169,10 +172,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFram
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = materialize(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
-                       .mapInArrow(sets, "doc_id long, grams binary"), "shingle-sets")
-    of = lambda x: full.select(F.col("doc_id").alias(x), F.col("grams").alias(f"g{x}"))
+    of = lambda x: sets.select(F.col("doc_id").alias(x), F.col("grams").alias(f"g{x}"))
     return pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(compare, "a long, b long")
 
 
@@ -197,15 +197,15 @@ def leader_pairs(parts: DataFrame, turn: int) -> DataFrame:
         .select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b"))
 
 
-def rare_shingles(docs: DataFrame, k: int) -> DataFrame:
-    """(a, b) for each shingle that stands in one (a = b) or two of `docs`."""
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """(a, b) for each shingle that stands in one (a = b) or two of the sets."""
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            grams, counts = shingle_sets(batch["text"], k)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch["doc_id"].to_numpy(), counts)), pa.array(grams.view(np.int64))],
-                                             ["doc_id", "gram"])
+        for batch in slices(batches, "grams"):
+            grams = np.frombuffer(b"".join(batch["grams"].to_pylist()), np.int64)
+            counts = pc.binary_length(batch["grams"]).to_numpy() // grams.itemsize
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch["doc_id"].to_numpy(), counts)), pa.array(grams)], ["doc_id", "gram"])
 
-    return docs.select("doc_id", "text").mapInArrow(explode, "doc_id long, gram long") \
+    return sets.mapInArrow(explode, "doc_id long, gram long") \
         .groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).where("n <= 2").select("a", "b")
 
 
@@ -252,17 +252,18 @@ def group_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> Dat
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     parts = materialize(placed.join(shared, "bucket").join(sketches.select("doc_id", "n_shingles"), "doc_id")
                         .withColumn("component", F.col("doc_id")), "buckets")
+    sets = materialize(full_sets(docs, parts, k), "shingle-sets")
     links = tried = None
     for turn in range(LEADERS + 1):
         # While groups are still large, a leader joins most of each; what stays apart is compared in full.
         last = turn == LEADERS or pairs_apart(parts) <= parts.count()
         if last:
-            left = docs.join(parts.select("doc_id").distinct(), "doc_id", "left_semi")
-            pairs = all_pairs(parts, materialize(rare_shingles(left, k), "rare-shingles"), percent).distinct()
+            left = sets.join(parts.select("doc_id").distinct(), "doc_id", "left_semi")
+            pairs = all_pairs(parts, materialize(rare_shingles(left), "rare-shingles"), percent).distinct()
         else:
             pairs = leader_pairs(parts, turn).distinct()
         pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        found = materialize(confirm(materialize(hopeful(pairs, sketches), "pairs"), docs, k, percent), "links")
+        found = materialize(confirm(materialize(hopeful(pairs, sketches), "pairs"), sets, percent), "links")
         links, tried = (found, pairs) if links is None else (links.unionAll(found), tried.unionAll(pairs))
         joined = connected_components(links)
         if last:
