@@ -20,22 +20,11 @@ def with_verdict(messages: DataFrame) -> DataFrame:
             .withColumn("valid", F.col("reason").isNull()))
 
 
-def split_malformed(messages: DataFrame) -> DataFrame:
-    """(partition, offset, valid, reason) for every message."""
-    return with_verdict(messages).select(*KEY, "valid", "reason")
-
-
 def accepted(messages: DataFrame, keep=()) -> DataFrame:
     """Valid messages only, with their key and any `keep` columns."""
     return with_verdict(messages).where("valid").select(*KEY, *keep)
 
 
-def rejected(messages: DataFrame) -> DataFrame:
-    """Rejected messages with reason and raw value, for the quarantine table."""
-    return with_verdict(messages).where(~F.col("valid")).select(
-        *KEY, "timestamp", "reason", "value")
-
-
 def decode(valid: DataFrame, keep=KEY) -> DataFrame:
     """The 20 source fields (text; empty is NULL) of valid messages."""
     fields = split_record("value")

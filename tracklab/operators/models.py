@@ -120,10 +120,6 @@ def fit_clusterer(prepared: DataFrame, k: int = C.KMEANS_K, seed: int = C.SEED,
     return Pipeline(stages=stages).fit(prepared)
 
 
-def scaler_deviations(model: PipelineModel) -> list:
-    return list(model.stages[1].std.toArray())
-
-
 def cluster_centres(model: PipelineModel) -> list:
     """Centres in our numbering: by descending energy coordinate."""
     raw = [list(map(float, c)) for c in model.stages[-1].clusterCenters()]
