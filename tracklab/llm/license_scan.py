@@ -1,27 +1,35 @@
 """License notices in documents, found by diagonal voting and verified word by word.
 
-The hash of every three consecutive words is looked up in the templates.  A hit at word p of a document and word q of a template votes for the
-diagonal p - q, where the template would start.  Words left out or added move
-the rest of a notice to a neighbouring diagonal, so those are merged.  A span
-is a candidate if enough of its template's places voted for it.  A notice's words
-are then compared with the template's: it doesn't count if they differ in a word
-that makes it another license.
+The hashes of every three consecutive words are joined with the table of all
+templates' words.  A hit at word p of a document and word q of a template votes
+for the diagonal p - q, where the template would start.  Words left out or added
+move the rest of a notice to a neighbouring diagonal, so those are merged.  A span
+is a candidate if enough of its template's places voted for it.  Its words, and
+those around it, are then compared with the template's: a notice doesn't count if
+the difference makes it another license.
 """
 
+import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklab.llm.text import PUNCTUATION, Words, documents, slices, split_words, whole_shingles
+from tracklab.session import join_small, materialize
 
 GRAM = 3
-# Diagonals of one notice lie at most so far apart, and so much of a template must have voted.
-SLACK, COVERED = 3, 0.7
+# Most words that a notice may have in one place instead of its template's, such as the name of an owner.
+SLACK = 8
+# Share of a template's places that must have voted, and the least share for a diagonal to count.
+COVERED, NOISE = 0.7, 0.03
+# Documents with hits that may be broadcast to the scan of the texts.
+SMALL = 200_000
 
 # Phrases that count wherever their words stand consecutively.
 PHRASES = {
@@ -29,35 +37,29 @@ PHRASES = {
     "apache-2": "apache license version 2",
     "cc-by-nc": "cc by nc",
 }
-# Longer notices, found also with small changes.
-NOTICES = {
-    "gpl": "licensed under the gnu general public license",
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-           "documentation files the software to deal in the software without restriction",
-    "apache-2": "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
-                "with the license",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that "
-           "the following conditions are met",
-    "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
-    "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
-}
-
 
 # A notice without one of these words of its template, or with one of the others added, is another license.
 NEEDED = set("apache mozilla gnu creative commons attribution free source with without".split())
 FOREIGN = set("non noncommercial commercial nc share alike sharealike sa no noderivatives noderivs derivative derivatives nd not "
               "lesser library affero academic educational research evaluation personal internal".split())
+# Terms that take back what a notice grants, if they stand among the AROUND words before or after it.
+AROUND = 30
+RESTRICTED = re.compile(
+    r"\b(commons clause|not (for )?evil|non ?commercial (use|purposes?) only|only for non ?commercial|not for commercial"
+    r"|(not be (used|sold)|no use) (for )?commercial(ly)?|commercial (use|purposes?|redistribution) (is|are) (not|forbidden|prohibited)"
+    r"|(academic|educational|research|evaluation|personal|internal) (use|purposes?) only)\b")
+
+
+def read_notices() -> dict[str, str]:
+    """Notices by label, found also with small changes: the files of the folder `licenses`."""
+    return {p.stem: p.read_text() for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
 
 
 class Templates(NamedTuple):
-    """Phrases and notices, and all their grams in order: hash, template and offset."""
-    labels: np.ndarray
-    is_phrase: np.ndarray
+    """Labels and words of all phrases and notices, and rows (gram, template, offset, n_grams, is_phrase) of their grams."""
+    labels: list[str]
     words: list[list[str]]
-    n_grams: np.ndarray
-    grams: np.ndarray
-    template: np.ndarray
-    offset: np.ndarray
+    grams: list[tuple]
 
 
 def word_list(words: Words, start: int, end: int) -> list[str]:
@@ -70,10 +72,10 @@ def read_templates(phrases: dict[str, str], notices: dict[str, str]) -> Template
     if len(texts) and words.counts.min() < GRAM:
         raise ValueError(f"a template needs {GRAM} words or more: {texts[words.counts.argmin()]!r}")
     at, grams = whole_shingles(words, GRAM)
-    order = np.argsort(grams, kind="stable")
-    return Templates(np.array([*phrases, *notices]), np.arange(len(texts)) < len(phrases),
-                     [word_list(words, a, a + n) for a, n in zip(words.firsts, words.counts)], words.counts - GRAM + 1,
-                     grams[order], words.rows[at][order], words.places[at][order])
+    template = words.rows[at]
+    return Templates([*phrases, *notices], [word_list(words, a, a + n) for a, n in zip(words.firsts, words.counts)],
+                     list(zip(grams.view(np.int64).tolist(), template.tolist(), words.places[at].tolist(),
+                              (words.counts - GRAM + 1)[template].tolist(), (template < len(phrases)).tolist())))
 
 
 def same_license(template: list[str], found: list[str], versioned: bool) -> bool:
@@ -82,83 +84,101 @@ def same_license(template: list[str], found: list[str], versioned: bool) -> bool
     Words of `found` before the first and after the last common one don't belong
     to the notice.  Numbers other than 0 matter if `versioned`.
     """
-    blocks = [b for b in SequenceMatcher(None, template, found, autojunk=False).get_matching_blocks() if b.size]
-    if not blocks:
+    changes = SequenceMatcher(None, template, found, autojunk=False).get_opcodes()
+    common = [i for i, change in enumerate(changes) if change[0] == "equal"]
+    if not common:
         return False
-    kept = {i for b in blocks for i in range(b.a, b.a + b.size)}
-    common = {i for b in blocks for i in range(b.b, b.b + b.size)}
-    missing = {w for i, w in enumerate(template) if i not in kept}
-    added = {found[i] for i in range(min(common), max(common)) if i not in common}
+    missing, added = set(), set()
+    for i, (kind, a, b, c, d) in enumerate(changes):
+        inside = common[0] < i < common[-1]
+        if kind != "equal":
+            missing.update(template[a:b])
+            added.update(found[c:d] if inside else [])
+            if max(b - a, d - c if inside else 0) > SLACK:
+                return False
     number = lambda w: versioned and w.isdecimal() and int(w) > 0
     return not (missing & NEEDED or added & FOREIGN or any(map(number, missing | added)))
 
 
-def find_spans(words: Words, templates: Templates) -> tuple[np.ndarray, ...]:
-    """Text, template, start and share of every phrase that stands in full and every verified notice."""
-    at, grams = whole_shingles(words, GRAM)
-    first = np.searchsorted(templates.grams, grams)
-    times = np.searchsorted(templates.grams, grams, "right") - first
-    hit = np.flatnonzero(times)
-    at, first, times = at[hit], first[hit], times[hit]
-    entry = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-    at = np.repeat(at, times)
-    text, template, diagonal = words.rows[at], templates.template[entry], words.places[at] - templates.offset[entry]
-    order = np.lexsort((diagonal, template, text))
-    text, template, diagonal = text[order], template[order], diagonal[order]
-    new = np.ones(len(order), bool)
-    slack = np.where(templates.is_phrase[template[1:]], 0, SLACK)
-    new[1:] = (np.diff(text) != 0) | (np.diff(template) != 0) | (np.diff(diagonal) > slack)
-    begin = np.flatnonzero(new)
-    votes = np.diff(np.append(begin, len(order)))
-    last = diagonal[begin + votes - 1]
-    text, template, start = text[begin], template[begin], diagonal[begin]
-    share = np.minimum(1.0, votes / templates.n_grams[template])
-    found = share >= np.where(templates.is_phrase[template], 1.0, COVERED)
-    for i in np.flatnonzero(found & ~templates.is_phrase[template]):
-        own, low = templates.words[template[i]], words.firsts[text[i]]
-        end = min(last[i] + len(own) + SLACK, words.counts[text[i]])
-        # A label that ends in a number names a version.
-        found[i] = same_license(own, word_list(words, low + max(0, start[i]), low + end), templates.labels[template[i]][-1].isdecimal())
-    return text[found], template[found], start[found], share[found]
-
-
-def license_spans(docs: DataFrame, templates: Templates) -> DataFrame:
-    """(doc_id, n_words, label, is_phrase, start, share) of all spans found, and a row without a label for every text."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def word_grams(docs: DataFrame) -> DataFrame:
+    """(doc_id, place, gram) of every GRAM consecutive words."""
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch["text"], PUNCTUATION, lower=True)
-            n = len(words.counts)
-            text, template, start, share = find_spans(words, templates)
-            rows = np.concatenate([np.arange(n), text])
-            fill = lambda values, kind: pa.concat_arrays([pa.nulls(n, kind), pa.array(values, kind)])
+            at, grams = whole_shingles(words, GRAM)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(rows)), pa.array(words.counts[rows].astype(np.int64)),
-                 fill(templates.labels[template].tolist(), pa.string()), fill(templates.is_phrase[template], pa.bool_()),
-                 fill(start.astype(np.int64), pa.int64()), fill(share, pa.float64())],
-                ["doc_id", "n_words", "label", "is_phrase", "start", "share"])
+                [batch["doc_id"].take(pa.array(words.rows[at])), pa.array(words.places[at]), pa.array(grams.view(np.int64))],
+                ["doc_id", "place", "gram"])
+
+    return docs.select("doc_id", "text").mapInArrow(grams, "doc_id long, place long, gram long")
 
-    return docs.select("doc_id", "text").mapInArrow(
-        find, "doc_id long, n_words long, label string, is_phrase boolean, start long, share double")
 
+def vote(grams: DataFrame, templates: DataFrame) -> DataFrame:
+    """(doc_id, template, is_phrase, start, last, share) of each phrase in full and each span that may be a notice.
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
+    `start` and `last` are the smallest and largest word at which the template would begin.
+    """
+    kind = ["doc_id", "template", "n_grams", "is_phrase"]
+    diagonals = join_small(grams, templates, "gram") \
+        .groupBy(*kind, (F.col("place") - F.col("offset")).alias("diagonal")).agg(F.count("*").alias("votes")) \
+        .where(F.when(F.col("is_phrase"), F.col("votes") == F.col("n_grams")).otherwise(F.col("votes") >= NOISE * F.col("n_grams")))
+    order = Window.partitionBy(*kind).orderBy("diagonal")
+    apart = F.col("is_phrase") | (F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order), F.lit(0)) > SLACK)
+    return diagonals.withColumn("apart", apart.cast("long")).withColumn("span", F.sum("apart").over(order)) \
+        .groupBy(*kind, "span").agg(F.min("diagonal").alias("start"), F.max("diagonal").alias("last"),
+                                    F.least(F.lit(1.0), F.sum("votes") / F.col("n_grams")).alias("share")) \
+        .where(F.col("share") >= COVERED).drop("n_grams", "span")
+
+
+def is_notice(words: Words, text: int, span: dict, templates: Templates) -> bool:
+    """Whether a span of a text, and the words around it, grant what the template does."""
+    own, label = templates.words[span["template"]], templates.labels[span["template"]]
+    low, count = words.firsts[text], int(words.counts[text])
+    begin, end = max(0, span["start"]), min(span["last"] + len(own) + SLACK, count)
+    # A label that ends in a number names a version.
+    if not same_license(own, word_list(words, low + begin, low + end), label[-1].isdecimal()):
+        return False
+    near = word_list(words, low + max(0, begin - AROUND), low + min(end + AROUND, count))
+    return not RESTRICTED.search(" ".join(near))
+
+
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] | None = None) -> DataFrame:
     """License labels of every document.
 
     Takes doc_id (long, unique) and text.  Words are runs of letters and digits,
-    with A-Z in lower case; null texts have none.  Returns doc_id, n_words,
-    n_base (places where a phrase stands in full), first_word and last_word
-    (the smallest and largest of them, or null), base_labels (of the phrases),
-    labels (also of notices), both sorted and joined by commas, and score (the
-    largest share of a template found, 0 without labels).
+    with A-Z in lower case; null texts have none.  `notices` are those of
+    `read_notices` unless given.  Returns doc_id, n_words, n_base (places where a
+    phrase stands in full), first_word and last_word (the smallest and largest of
+    them, or null), base_labels (of the phrases), labels (also of notices), both
+    sorted and joined by commas, and score (the largest share of a template found,
+    0 without labels).  A notice that other terms nearby restrict gets no label.
     """
+    templates = read_templates(phrases, read_notices() if notices is None else notices)
+    table = docs.sparkSession.createDataFrame(templates.grams, "gram long, template int, offset int, n_grams int, is_phrase boolean")
     base = F.col("is_phrase")
-    names = lambda held: F.concat_ws(",", F.array_sort(F.collect_set(F.when(held, F.col("label")))))
-    return license_spans(docs, read_templates(phrases, notices)).groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.count(F.when(base, True)).alias("n_base"),
-        F.min(F.when(base, F.col("start"))).alias("first_word"),
-        F.max(F.when(base, F.col("start"))).alias("last_word"),
-        names(base).alias("base_labels"), names(F.col("label").isNotNull()).alias("labels"),
-        F.coalesce(F.max("share"), F.lit(0.0)).alias("score"))
+    found = materialize(vote(word_grams(docs), table).groupBy("doc_id").agg(
+        F.count(F.when(base, True)).alias("n_base"), F.min(F.when(base, F.col("start"))).alias("first_word"),
+        F.max(F.when(base, F.col("start"))).alias("last_word"), F.collect_set(F.when(base, F.col("template"))).alias("phrases"),
+        F.collect_list(F.when(~base, F.struct("template", "start", "last", "share"))).alias("spans")), "license-spans")
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = split_words(batch["text"], PUNCTUATION, lower=True)
+            names = lambda held: ",".join(sorted({templates.labels[i] for i in held}))
+            rows = []
+            for i, (held, spans) in enumerate(zip(batch["phrases"].to_pylist(), batch["spans"].to_pylist())):
+                kept = [s for s in spans or [] if is_notice(words, i, s, templates)]
+                held = held or []
+                rows.append((names(held), names([*held, *(s["template"] for s in kept)]),
+                             max([1.0 if held else 0.0, *(s["share"] for s in kept)])))
+            base_labels, labels, score = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(words.counts.astype(np.int64)), batch["n_base"], batch["first_word"], batch["last_word"],
+                 pa.array(base_labels), pa.array(labels), pa.array(score)],
+                ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"])
+
+    return join_small(docs.select("doc_id", "text"), found, "doc_id", "left", SMALL).fillna(0, ["n_base"]).mapInArrow(
+        verify, "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
