@@ -1,4 +1,6 @@
 import datetime as dt
+import random
+from collections import Counter
 
 from tracklab.operators import topic_health as th
 
@@ -37,6 +39,22 @@ def test_rewinds_and_lag(spark):
     assert lag == {("g", 0): (12, 8), ("h", 0): (5, 15), ("h", 1): (2, 2)}
 
 
+def test_rewinds_do_not_depend_on_the_span(spark):
+    # Made-up commits with equal times, gaps, and unknown offsets, times and groups.
+    draw = random.Random(4)
+    commits = [(draw.choice(["g", "h", None]), draw.randrange(2), draw.choice([None, *range(30)]), draw.choice([None, *map(_ts, range(40))]))
+               for _ in range(400)]
+    order = lambda c: (c[3] is not None, c[3] or _ts(0), c[2] is None, -(c[2] or 0))
+    want = Counter()
+    for key in {c[:2] for c in commits}:
+        own = sorted((c for c in commits if c[:2] == key), key=order)
+        want.update((*key, a[2], b[2]) for a, b in zip(own, own[1:]) if None not in (a[2], b[2]) and b[2] < a[2])
+    table = spark.createDataFrame(commits, "group_id STRING, partition INT, committed_offset LONG, committed_at TIMESTAMP")
+    for span in (1, 7, 3600):
+        rows = th.commit_rewinds(table, span).collect()
+        assert Counter((r.group_id, r.partition, r.from_offset, r.to_offset) for r in rows) == want
+
+
 def test_resent_first_copy(spark):
     rows = [(1, 5, b"a"), (0, 9, b"a"), (0, 3, b"b"), (2, 1, b""), (3, 0, b""), (0, 1, None), (0, 2, None)]
     df = spark.createDataFrame([(p, o, bytearray(v) if v is not None else None) for p, o, v in rows],

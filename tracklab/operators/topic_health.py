@@ -74,13 +74,24 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
                       (F.col("end_offset") - F.col("committed_offset")).alias("lag"))
 
 
-def commit_rewinds(commits: DataFrame) -> DataFrame:
-    """Commits whose offset is below the previous commit of the same group and partition."""
-    w = Window.partitionBy("group_id", "partition").orderBy(
-        F.col("committed_at").asc(), F.col("committed_offset").desc())
-    prev = F.lag("committed_offset").over(w)
-    return (commits.select("group_id", "partition", "committed_at",
-                           prev.alias("from_offset"), F.col("committed_offset").alias("to_offset"))
+def commit_rewinds(commits: DataFrame, span_s: int = 3600) -> DataFrame:
+    """Commits whose offset is below the previous commit of the same group and partition.
+
+    A busy group can hold a large share of all commits, so each is compared with
+    the one before it within `span_s` seconds' commits only; the first of a span
+    is compared with the last of the span before, in a table with a row per span.
+    """
+    # In order of time; of several at one time the largest offset comes first.
+    place = F.struct("committed_at", F.col("committed_offset").isNull().alias("unknown"), (-F.col("committed_offset")).alias("back"))
+    c = commits.select("group_id", "partition", place.alias("place"),
+                       F.floor(F.unix_seconds("committed_at") / F.lit(span_s)).alias("span"))
+    key = ["group_id", "partition"]
+    inside = c.withColumn("prior", F.lag("place").over(Window.partitionBy(*key, "span").orderBy("place")))
+    edges = (c.groupBy(*key, "span").agg(F.min("place").alias("place"), F.max("place").alias("last"))
+             .withColumn("prior", F.lag("last").over(Window.partitionBy(*key).orderBy("span"))))
+    pairs = inside.select(*key, "place", "prior").unionAll(edges.select(*key, "place", "prior"))
+    return (pairs.select(*key, "place.committed_at", (-F.col("prior.back")).alias("from_offset"),
+                         (-F.col("place.back")).alias("to_offset"))
             .where(F.col("to_offset") < F.col("from_offset"))
             .withColumn("replayed", F.col("from_offset") - F.col("to_offset")))
 
