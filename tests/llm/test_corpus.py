@@ -1,7 +1,9 @@
 """Corpus operators against plain statements of their rules, on small made-up rows."""
 
+import hashlib
 import os
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -136,6 +138,14 @@ def test_fingerprints_of_equal_and_reordered_texts(spark, docs, empty):
     assert fingerprint_edits(empty).count() == 0
 
 
+def test_edited_texts_equal_plain_slices(docs):
+    got, all_texts = by_id(fingerprint_edits(docs)), [t or "" for t in texts()]
+    for i, text in enumerate(all_texts):
+        quarter, after = len(text) // 4, all_texts[(i + 1) % len(all_texts)]
+        edited = text[:len(text) - quarter] + after[:quarter]
+        assert (got[i].n_chars, got[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+
+
 def test_license_places_and_labels(docs, empty):
     row = by_id(scan_licenses(docs))[14]
     assert (row.n_base, row.first_word, row.last_word, row.base_labels, row.score) == (4, 1, 12, "apache-2,cc-by-nc,mit", 1.0)
@@ -244,3 +254,13 @@ def test_quality_learns_made_up_junk(spark, docs, empty):
     assert np.mean([(r.score >= 0.3) == (r.quality == 1) for r in scored]) > 0.95
     assert keep_good(docs, table.select("doc_id", "quality").limit(0)).columns == docs.columns
     assert keep_good(empty, table.select("doc_id", "quality")).count() == 0
+
+
+def test_held_out_labels_teach_nothing(spark):
+    # Made-up texts and labels; those of held-out documents are turned round in the second table.
+    rows = [(i, (" | " if i % 3 == 0 else " ").join(prose(i, 30)), int(i % 3 != 0)) for i in range(200)]
+    held = lambda i: zlib.crc32(str(i).encode()) % 5 == 0
+    table = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    scores = [by_id(score_quality(table, spark.createDataFrame(labels, "doc_id long, quality int"))) for labels in (
+        [(i, q) for i, _, q in rows], [(i, 1 - q if held(i) else q) for i, _, q in rows])]
+    assert scores[0] == scores[1] and all(r.held_out == held(i) for i, r in scores[0].items())
