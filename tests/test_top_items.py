@@ -30,6 +30,24 @@ def test_best_items_equal_full_scoring(spark, chunk):
         assert np.allclose(scores, full[i, list(at)], rtol=1e-5)
 
 
+def test_only_the_longest_items_reach_the_driver(spark, monkeypatch):
+    collected, frame = [], type(spark.range(0))
+    to_arrow = frame.toArrow
+
+    def counted(df):
+        collected.append(to_arrow(df))
+        return collected[-1]
+
+    monkeypatch.setattr(frame, "toArrow", counted)
+    monkeypatch.setattr(frame, "toPandas", lambda df: counted(df).to_pandas())
+    # The longest items point away from the user, so all others have to be tried.
+    items = spark.range(4000).selectExpr("int(id) id", "IF(id < 400, array(0f, float(9000 - id)), array(float(id), 0f)) features")
+    one = spark.createDataFrame([(1, [1.0, 0.0])], FACTORS)
+    best = best_items(one, items, 10, 300).orderBy("rank").collect()
+    assert [(r.item, r.score) for r in best] == [(i, float(i)) for i in range(3999, 3989, -1)]
+    assert sum(len(t) for t in collected) < 400
+
+
 def test_long_items_spare_most_products():
     rng = np.random.default_rng(2)
     users, items = rng.random((500, 8)), rng.random((20_000, 8)) * rng.lognormal(0, 1, (20_000, 1))
