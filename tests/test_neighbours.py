@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tracklab.operators.co_listening import heard_together
-from tracklab.operators.similar_tracks import similar_tracks
+from tracklab.operators.similar_tracks import near_lists, similar_tracks
 
 PLAYS = "user_id long, track_id string"
 
@@ -58,6 +58,17 @@ def test_similar_tracks_are_near_and_exact(spark):
     assert within >= 0.95 * 10 * len(at)
 
 
+def test_visits_bring_back_nothing_further_than_the_limit():
+    far, ids = np.array([[1.0, 2.0, 3.0], [2.0, 5.0, 6.0], [1.0, 1.0, 4.0]]), np.arange(9).reshape(3, 3)
+    assert [[x["other"] for x in near] for near in near_lists(far, ids, np.array([2.0, 1.0, np.inf])).to_pylist()] == [[0, 1], [], [6, 7, 8]]
+    assert [len(near) for near in near_lists(far, ids).to_pylist()] == [3, 3, 3]
+
+
+def test_neighbour_lists_are_not_sent_to_the_driver(spark):
+    rows = spark.range(100).selectExpr("string(id) track_id", "array(double(id)) position")
+    assert "rightHint=(strategy=broadcast)" not in similar_tracks(rows)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_few_tracks_name_all_others(spark):
     rows = [("a", [0.0, 0.0]), ("b", [3.0, 4.0]), ("c", [0.0, -0.0])]
     got = similar_tracks(spark.createDataFrame(rows, "track_id string, position array<double>"))
