@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import Observation
 
-from tracklab.config import IMPUTED_FEATURES
+from tracklab.config import IMPUTED_FEATURES, SOURCE_COLUMNS
 from tracklab.operators import features as feat, models as M
 from tracklab.operators.top_items import best_items, try_items
+from tracklab.operators.tracks import type_tracks
+from tracklab.plans.training import prepare_and_persist
 from tracklab.session import fit_blocks, fit_partitions, spread
 
 FACTORS = "id int, features array<float>"
@@ -69,6 +71,14 @@ def test_fits_grow_with_the_rows(spark):
     assert spread(spark.range(10).withColumnRenamed("id", "k"), "k").rdd.getNumPartitions() == 32
 
 
+def test_models_are_fitted_on_tracks_without_their_texts(spark, tmp_path):
+    row = {c: "0.5" for c in SOURCE_COLUMNS} | {"popularity": "40", "genre": "folk", "track_id": "a" * 22}
+    tracks = spark.createDataFrame([row | {"id": str(i)} for i in range(5)]).select(*SOURCE_COLUMNS)
+    fitted, ratings, _ = prepare_and_persist(spark, type_tracks(tracks), str(tmp_path / "models"))
+    assert sorted(fitted.columns) == sorted(["id", "genre", *IMPUTED_FEATURES])
+    assert fitted.count() == ratings.count() == 5
+
+
 def test_equally_near_clusters_give_the_first(spark):
     rows = [tuple([float(v)] * 9) for v in (0, 0, 4, 4, 2)]
     table = spark.createDataFrame(rows, IMPUTED_FEATURES)
