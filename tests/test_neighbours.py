@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tracklab.operators.co_listening import heard_together
+from tracklab.operators.co_listening import heard_together, shared_plays, with_listeners
 from tracklab.operators.similar_tracks import near_lists, similar_tracks
 
 PLAYS = "user_id long, track_id string"
@@ -75,3 +75,13 @@ def test_few_tracks_name_all_others(spark):
     assert sorted((r.track_id, r.other_track_id, r.distance) for r in got.collect()) == [
         ("a", "b", 5.0), ("a", "c", 0.0), ("b", "a", 5.0), ("b", "c", 5.0), ("c", "a", 0.0), ("c", "b", 5.0)]
     assert similar_tracks(spark.createDataFrame([], "track_id string, position array<double>")).count() == 0
+
+
+def test_only_pairs_that_can_reach_a_tracks_best_are_kept(spark):
+    # Made-up plays: one listener of twelve tracks, and five more for each two neighbours among them.
+    rows = [(0, f"t{i:02}") for i in range(12)] + [(10 * (i // 2) + j, f"t{i:02}") for i in range(12) for j in range(1, 6)]
+    tracks, ordinary = with_listeners(spark.createDataFrame(rows, "user_id long, track_id string"), 500)
+    kept = shared_plays(ordinary, tracks, 1)
+    assert kept.count() == 12 and {tuple(r) for r in kept.select("n_a", "n_b", "shared", "more", "least").collect()} == {(6, 6, 6, 0, 1.0)}
+    every = [shared_plays(ordinary, tracks, 100, hot).select("a", "b", "n_a", "n_b", "shared") for hot in (0, 100)]
+    assert every[0].count() == every[1].count() == 132 and every[0].exceptAll(every[1]).isEmpty()
