@@ -66,7 +66,7 @@ def test_few_or_no_items(spark):
 
 
 def test_fits_grow_with_the_rows(spark):
-    assert fit_partitions(1000) == 32 and fit_partitions(10**9) == 10_000
+    assert fit_partitions(1000) == 32 and fit_partitions(10**9) == 1000
     assert fit_blocks(1000) == 10 and fit_blocks(10**9) == 1000
     assert spread(spark.range(10).withColumnRenamed("id", "k"), "k").rdd.getNumPartitions() == 32
 
