@@ -103,7 +103,8 @@ def fit_rules(sample: DataFrame, label: str = "quality") -> RuleModel:
     trees = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=DEPTH, maxBins=64, stepSize=0.3, seed=1).fit(vectors)
     rules = sorted(set().union(*[tree_rules(t) for t in trees.trees]))
     held = materialize(sample.select("label", F.array(*[r.column() for r in rules]).alias("held")), "quality-rules") \
-        .select("label", array_to_vector("held").alias("features"))
+        .select("label", array_to_vector("held").alias("features")).coalesce(1)
+    # One task for the bounded sample: sums of several are added as they end, so the last digits would vary.
     model = LogisticRegression(labelCol="label", regParam=PENALTY, elasticNetParam=1.0, standardization=False,
                                maxIter=60).fit(held)
     return RuleModel(float(model.intercept), {r: float(w) for r, w in zip(rules, model.coefficients) if w})
