@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from tracklab.llm import near_duplicates
 from tracklab.llm.components import connected_components
 from tracklab.llm.fingerprints import fingerprint_edits, paragraph_lanes
 from tracklab.llm.license_scan import scan_licenses
@@ -122,6 +123,24 @@ def test_links_among_many_texts_near_the_threshold(spark):
     assert 0 < len(links) < 780 and [got[i].component_id for i in range(40)] == group
 
 
+def test_texts_just_below_the_threshold_are_rarely_compared(spark, monkeypatch):
+    # Made-up versions of one text without 5 of 20 words: those that lack at most 2 in common are no links.
+    rng, base = np.random.default_rng(6), prose(11, 200)
+    gone = []
+    for _ in range(2000):
+        new = set(rng.choice(20, 5, replace=False) * 9 + 10)
+        if all(len(new & g) <= 2 for g in gone):
+            gone.append(new)
+    versions = [[w for at, w in enumerate(base) if at not in g] for g in gone]
+    n = len(versions)
+    versions += [w[:-1] for w in versions[:5]]
+    compared, hopeful = [], near_duplicates.hopeful
+    monkeypatch.setattr(near_duplicates, "hopeful", lambda pairs, sketches: compared.append(pairs.count()) or hopeful(pairs, sketches))
+    got = by_id(group_near_duplicates(spark.createDataFrame(list(enumerate(map(" ".join, versions))), "doc_id long, text string")))
+    assert [got[i].component_id for i in range(n + 5)] == [*range(n), *range(5)]
+    assert n > 30 and compared[-1] <= 3 * n
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

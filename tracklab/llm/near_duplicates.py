@@ -35,6 +35,8 @@ RATE = 20.0
 HOPEFUL = 0.6
 # Leaders that a bucket's documents meet before the pairs that are left.
 LEADERS = 1
+# Bits of a set's parities, a multiple of 64.
+BITS = 512
 FACTORS = mix(np.arange(1, BAND * BANDS + 1, dtype=np.uint64) * MIX) | np.uint64(1)
 SIMILARITIES = np.linspace(0, 1, 201)
 
@@ -209,26 +211,54 @@ def rare_shingles(sets: DataFrame) -> DataFrame:
         .groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).where("n <= 2").select("a", "b")
 
 
-def all_pairs(parts: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+def odd_bits(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Parities of sets of shingle hashes: BITS bits each as 64-bit numbers, set where an odd number of shingles falls.
+
+    What two sets share cancels out, so they differ in at least as many shingles as bits.
+    """
+    bit = (mix(grams ^ MIX) % np.uint64(BITS)).astype(np.int64)
+    hits = np.bincount(np.repeat(np.arange(len(counts)), counts) * BITS + bit, minlength=len(counts) * BITS)
+    return np.packbits((hits & 1).astype(bool).reshape(-1, BITS), axis=1).view(np.int64)
+
+
+def parities(sets: DataFrame) -> DataFrame:
+    """(doc_id, odd) with the `odd_bits` of each set."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "grams"):
+            for i in range(0, batch.num_rows, 2000):
+                part = batch.slice(i, 2000)
+                odd = odd_bits(np.frombuffer(b"".join(part["grams"].to_pylist()), np.uint64), pc.binary_length(part["grams"]).to_numpy() // 8)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.ListArray.from_arrays(np.arange(0, odd.size + 1, odd.shape[1], dtype=np.int32), odd.ravel())], ["doc_id", "odd"])
+
+    return sets.mapInArrow(mark, "doc_id long, odd array<long>")
+
+
+def all_pairs(parts: DataFrame, rare: DataFrame, odd: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) across components that may be links: of all within a bucket, none that is one is left out.
 
     Two documents that share a shingle which stands nowhere else are a pair.  For
     any others, the shingles in `rare` count in the union only, and the
-    intersection lies within the smaller rest.  A pair comes from its first bucket.
+    intersection lies within the smaller rest.  Either way the sets differ in at
+    least as many shingles as their parities `odd` do in bits, which rules out most
+    pairs just below `percent`.  A pair comes from its first bucket.
     """
     n_rare = rare.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n_rare"))
     nodes = materialize(parts.groupBy("doc_id", "component", "n_shingles").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
-                        .join(n_rare, "doc_id", "left").fillna(0, ["n_rare"])
-                        .select("doc_id", "component", "n_shingles", "buckets", "n_rare", (F.col("n_shingles") - F.col("n_rare")).alias("n_rest")), "bucket-members")
-    of = lambda x, *more: nodes.select(F.col("doc_id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("component", *more)])
-    sharing = rare.where("a < b").distinct().join(of("a", "n_shingles"), "a").join(of("b", "n_shingles"), "b") \
+                        .join(n_rare, "doc_id", "left").fillna(0, ["n_rare"]).join(odd, "doc_id")
+                        .select("doc_id", "component", "n_shingles", "buckets", "odd", "n_rare", (F.col("n_shingles") - F.col("n_rare")).alias("n_rest")), "bucket-members")
+    of = lambda x, *more: nodes.select(F.col("doc_id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("component", "n_shingles", "odd", *more)])
+    differing = sum(F.bit_count(F.col("odd_a")[i].bitwiseXOR(F.col("odd_b")[i])) for i in range(BITS // 64))
+    # Of sets with s shingles together, d of them in one only, (s - d) / 2 are shared and (s + d) / 2 in the union.
+    near = (100 + percent) * differing <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+    sharing = rare.where("a < b").distinct().join(of("a"), "a").join(of("b"), "b") \
         .where((F.col("component_a") != F.col("component_b"))
-               & (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")))
+               & (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")) & near)
     placed = lambda x: of(x, "n_rare", "n_rest", "buckets").withColumn("bucket", F.explode(f"buckets_{x}"))
     within = placed("a").join(placed("b"), "bucket").where(
         (F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
         & (100 * F.least("n_rest_a", "n_rest_b") >= percent * (F.greatest("n_rest_a", "n_rest_b") + F.col("n_rare_a") + F.col("n_rare_b")))
-        & (F.col("bucket") == F.array_min(F.array_intersect("buckets_a", "buckets_b"))))
+        & near & (F.col("bucket") == F.array_min(F.array_intersect("buckets_a", "buckets_b"))))
     return within.select("a", "b").unionAll(sharing.select("a", "b"))
 
 
@@ -259,7 +289,7 @@ def group_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> Dat
         last = turn == LEADERS or pairs_apart(parts) <= parts.count()
         if last:
             left = sets.join(parts.select("doc_id").distinct(), "doc_id", "left_semi")
-            pairs = all_pairs(parts, materialize(rare_shingles(left), "rare-shingles"), percent).distinct()
+            pairs = all_pairs(parts, materialize(rare_shingles(left), "rare-shingles"), parities(left), percent).distinct()
         else:
             pairs = leader_pairs(parts, turn).distinct()
         pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
