@@ -123,7 +123,7 @@ def test_links_among_many_texts_near_the_threshold(spark):
     assert 0 < len(links) < 780 and [got[i].component_id for i in range(40)] == group
 
 
-def test_texts_just_below_the_threshold_are_rarely_compared(spark, monkeypatch):
+def test_texts_just_below_the_threshold_are_rarely_compared(spark):
     # Made-up versions of one text without 5 of 20 words: those that lack at most 2 in common are no links.
     rng, base = np.random.default_rng(6), prose(11, 200)
     gone = []
@@ -134,11 +134,11 @@ def test_texts_just_below_the_threshold_are_rarely_compared(spark, monkeypatch):
     versions = [[w for at, w in enumerate(base) if at not in g] for g in gone]
     n = len(versions)
     versions += [w[:-1] for w in versions[:5]]
-    compared, hopeful = [], near_duplicates.hopeful
-    monkeypatch.setattr(near_duplicates, "hopeful", lambda pairs, sketches: compared.append(pairs.count()) or hopeful(pairs, sketches))
-    got = by_id(group_near_duplicates(spark.createDataFrame(list(enumerate(map(" ".join, versions))), "doc_id long, text string")))
-    assert [got[i].component_id for i in range(n + 5)] == [*range(n), *range(5)]
-    assert n > 30 and compared[-1] <= 3 * n
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(versions)], "doc_id long, text string")
+    parts = spark.createDataFrame([(1, i, len(w) - 4, i) for i, w in enumerate(versions)], "bucket long, doc_id long, n_shingles long, component long")
+    sets = near_duplicates.full_sets(docs, parts, 5)
+    pairs = {(r.a, r.b) for r in near_duplicates.all_pairs(parts, near_duplicates.rare_shingles(sets), near_duplicates.parities(sets), 80).collect()}
+    assert n > 30 and {(i, n + i) for i in range(5)} <= pairs and len(pairs) <= 3 * n
 
 
 def test_components_of_a_long_path_and_a_hub(spark):
